@@ -45,6 +45,6 @@ def strict_iso_date(text: Column | str) -> Column:
     """
     t = _col(text)
     day = F.substring(t, 1, 10)
-    parsed = F.try_to_date(day, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(day, "yyyy-MM-dd")
     ok = t.rlike(ISO_DATE_PATTERN) & (F.date_format(parsed, "yyyy-MM-dd") == day)
     return F.when(ok, parsed)
