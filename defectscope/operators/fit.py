@@ -17,22 +17,26 @@ less the constant ``sum(y^2)``.  Among candidates whose score is within
 (an empty month 2 makes it so for small sigma) rounding noise would otherwise
 decide.
 
-The whole search is a projection over one packed row per series (see
-:func:`defectscope.operators.timeline.pack_series`), so thousands of series
-are fitted in parallel in one job with no shuffle, and the cost per series is
-about 1,100 evaluations per month of its series, whatever its defect volume.
+The search runs on rows.  The packed series (one row per series, bounded by
+the calendar span) are checkpointed with a numeric series id and exploded to
+one row per month, hash-partitioned by that id over all cores.  Each stage
+expands every month by its series' candidates and sums per (series,
+candidate) in code-generated aggregations; because everything is partitioned
+by the series id, no stage shuffles again.  The cost per series is about
+1,100 candidates times its number of months, whatever its defect volume, so
+one hot project costs no more than any other project of the same length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from defectscope.functions.rayleigh import rayleigh_g
+from defectscope.sinks.tables import ensure_checkpoint_dir
 
 STATUS_OK = "ok"
 STATUS_NO_DATA = "no_data"
@@ -127,30 +131,6 @@ def _k_of(yg: Column, gg: Column, b: FitBounds) -> Column:
     return F.least(F.greatest(yg / gg, F.lit(float(b.k_min))), F.lit(float(b.k_max)))
 
 
-def _scored(ys: Column, candidates: Column, b: FitBounds) -> Column:
-    """``array<struct<i, s>>``: the score of every candidate lattice index.
-
-    The curve values of a candidate are computed once and shared by both
-    sums; the score itself is cheap arithmetic on the two sums.
-    """
-    with_g = F.transform(
-        candidates,
-        lambda i: F.struct(i.alias("i"), _g_values(ys, i.cast("double") / float(b.lattice)).alias("g")),
-    )
-
-    def score(c: Column) -> Column:
-        yg, gg = _sums_of(ys, c["g"])
-        return F.struct(c["i"].alias("i"), yg.alias("yg"), gg.alias("gg"))
-
-    sums = F.transform(with_g, score)
-
-    def finish(c: Column) -> Column:
-        k = _k_of(c["yg"], c["gg"], b)
-        return F.struct(c["i"].alias("i"), (k * k * c["gg"] - k * c["yg"] * 2.0).alias("s"))
-
-    return F.transform(sums, finish)
-
-
 def _pick(scored: Column, b: FitBounds) -> Column:
     """The tie rule: the largest index whose score is within tolerance of the best.
 
@@ -180,30 +160,44 @@ def _around(center: Column, span: int, step: int, b: FitBounds) -> Column:
     )
 
 
-@lru_cache(maxsize=32)
-def _fit_expressions(b: FitBounds) -> dict[str, Column]:
-    """The column expressions of the search, built once per bounds.
+def _stage_sums(candidates: DataFrame, keys: Sequence[str], b: FitBounds) -> DataFrame:
+    """``(*keys, _i, yg, gg)`` from rows ``(*keys, _t, _y, _i)``."""
+    g = rayleigh_g(F.col("_t"), F.col("_i").cast("double") / float(b.lattice))
+    return (
+        candidates.withColumn("_g", g)
+        .groupBy(*keys, "_i")
+        .agg(F.sum(F.col("_y") * F.col("_g")).alias("yg"), F.sum(F.col("_g") * F.col("_g")).alias("gg"))
+    )
+
 
-    They are unresolved, so one set serves every DataFrame that is fitted
-    with these bounds.
+def _stage_pick(sums: DataFrame, keys: Sequence[str], b: FitBounds) -> DataFrame:
+    """``(*keys, _best)``: each series' chosen index under the tie rule.
+
+    A series has one row per candidate, so the collected list is bounded by
+    the number of candidates of a stage.
     """
-    fys = F.col("_fit_ys")
-    yg, gg = _sums_of(fys, F.col("_g"))
-    return {
-        "s1": _scored(fys, b.coarse_column(), b),
-        "i1": _pick(F.col("_s1"), b),
-        "s2": _scored(fys, _around(F.col("_i1"), b.mid_span, b.mid_step, b), b),
-        "i2": _pick(F.col("_s2"), b),
-        "s3": _scored(fys, _around(F.col("_i2"), b.fine_span, 1, b), b),
-        "i3": _pick(F.col("_s3"), b),
-        "g": _g_values(fys, F.col("sigma")),
-        "k": _k_of(yg, gg, b),
-        "sse": F.aggregate(
-            F.zip_with(fys, F.col("_g"), lambda y, g: F.pow(y.cast("double") - F.col("k") * g, 2)),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
-        ),
-    }
+    k = _k_of(F.col("yg"), F.col("gg"), b)
+    score = k * k * F.col("gg") - k * F.col("yg") * 2.0
+    scored = sums.select(*keys, F.struct(F.col("_i").alias("i"), score.alias("s")).alias("_c"))
+    return scored.groupBy(*keys).agg(F.collect_list("_c").alias("_c")).select(
+        *keys, _pick(F.col("_c"), b).alias("_best")
+    )
+
+
+def _search(points: DataFrame, keys: Sequence[str], b: FitBounds) -> DataFrame:
+    """The three-stage lattice search over rows ``(*keys, _t, _y)``; returns ``(*keys, _best)``.
+
+    Each stage expands every point by the candidates of its series and sums
+    per (series, candidate) in code-generated aggregations.
+    """
+    coarse = points.select(*keys, "_t", "_y", F.explode(b.coarse_column()).alias("_i"))
+    best = _stage_pick(_stage_sums(coarse, keys, b), keys, b)
+    for span, step in ((b.mid_span, b.mid_step), (b.fine_span, 1)):
+        around = points.join(best, list(keys)).select(
+            *keys, "_t", "_y", F.explode(_around(F.col("_best"), span, step, b)).alias("_i")
+        )
+        best = _stage_pick(_stage_sums(around, keys, b), keys, b)
+    return best
 
 
 def fit_packed(packed: DataFrame, by: Sequence[str] = (), bounds: FitBounds = DEFAULT_BOUNDS,
@@ -224,22 +218,39 @@ def fit_packed(packed: DataFrame, by: Sequence[str] = (), bounds: FitBounds = DE
         .when(F.col("max_month") <= 1, F.lit(STATUS_UNDERDETERMINED))
         .otherwise(F.lit(STATUS_OK))
     )
-    c = _fit_expressions(b)
-    staged = (
+    # Each series gets a numeric id, and the packed rows are checkpointed with
+    # it: the search reads them four times, and a materialized id keys every
+    # join and aggregation below with one long instead of (nullable) segment
+    # columns.  The checkpoint goes to the session's checkpoint directory.
+    ensure_checkpoint_dir(packed.sparkSession)
+    base = (
         packed.withColumn("fit_status", status)
+        .withColumn("_sid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    parallelism = packed.sparkSession.sparkContext.defaultParallelism
+    points = (
+        base.where(F.col("fit_status") == STATUS_OK)
+        .select("_sid", F.posexplode("ys").alias("_j", "_y"))
+        .select("_sid", (F.col("_j") + 1).cast("double").alias("_t"), F.col("_y").cast("double").alias("_y"))
+        # Fitting is CPU work on little data: spread the series over all cores
+        # rather than letting adaptive execution pack them into one task.
+        .repartition(parallelism, "_sid")
+    )
+    fys = F.col("_fit_ys")
+    staged = (
+        base.join(_search(points, ["_sid"], b), "_sid", "left")
         .withColumn("_fit_ys", F.when(F.col("fit_status") == STATUS_OK, ys))
-        .withColumn("_s1", c["s1"])
-        .withColumn("_i1", c["i1"])
-        .withColumn("_s2", c["s2"])
-        .withColumn("_i2", c["i2"])
-        .withColumn("_s3", c["s3"])
-        .withColumn("_i3", c["i3"])
-        .withColumn("sigma", F.col("_i3").cast("double") / float(b.lattice))
-        .withColumn("_g", c["g"])
-        .drop("_s1", "_s2", "_s3")
+        .withColumn("sigma", F.col("_best").cast("double") / float(b.lattice))
+        .withColumn("_g", _g_values(fys, F.col("sigma")))
+    )
+    yg, gg = _sums_of(fys, F.col("_g"))
+    fitted = staged.withColumn("k", _k_of(yg, gg, b))
+    sse = F.aggregate(
+        F.zip_with(fys, F.col("_g"), lambda y, g: F.pow(y.cast("double") - F.col("k") * g, 2)),
+        F.lit(0.0),
+        lambda acc, x: acc + x,
     )
-    fitted = staged.withColumn("k", c["k"])
-    sse = c["sse"]
     ok = F.col("fit_status") == STATUS_OK
     return fitted.select(
         *by,
@@ -248,7 +259,7 @@ def fit_packed(packed: DataFrame, by: Sequence[str] = (), bounds: FitBounds = DE
         F.when(ok, sse).alias("sse"),
         F.col("max_month").cast("int").alias("max_month"),
         F.col("observed_total").cast("long").alias("observed_total"),
-        F.when(ok, F.col("_i3").isin(b.i_min, b.i_max)).alias("sigma_at_bound"),
+        F.when(ok, F.col("_best").isin(b.i_min, b.i_max)).alias("sigma_at_bound"),
         F.when(ok, F.col("k").isin(float(b.k_min), float(b.k_max))).alias("k_at_bound"),
         "fit_status",
         *keep,

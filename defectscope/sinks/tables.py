@@ -14,8 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def output_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; a fresh local one only when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory.
+
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
+    it is; only a session without one (a local run) gets a fresh temporary
+    folder.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="defectscope-"))
@@ -23,6 +28,11 @@ def output_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Folder under which jobs write their tables when no folder is given."""
+    return ensure_checkpoint_dir(spark)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the output root."""
     return f"{output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
