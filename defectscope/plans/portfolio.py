@@ -28,6 +28,7 @@ from defectscope.operators.fit import (
     FitBounds,
     fit_packed,
 )
+from defectscope.plans import sql
 from defectscope.plans.star import Star, events, fitted_series, packed_series
 from defectscope.sources.tables import read_table
 
@@ -311,3 +312,154 @@ def defect_forecast_by_segment(spark: SparkSession, tables_dir: str) -> DataFram
 def defect_forecast_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed and fitted defects per month of every closed project name."""
     return forecast_table(Star.load(spark, tables_dir), PROJECT)
+
+
+# ---------------------------------------------------------------- reference SQL
+# What each job returns, stated in plain SQL over the source tables.
+
+_EV = sql.events_cte()
+_EV_RELAXED = sql.events_cte(sql.RELAXED_SQL)
+_POOLED = sql.series_ctes()
+
+
+def _forecast_sql(events_cte: str, keys: tuple[str, ...] = (), bounds: FitBounds = DEFAULT_BOUNDS,
+                  name: str = "project_name") -> str:
+    k = "".join(f"s.{c}, " for c in keys)
+    match = "".join(f" AND f.{c} IS NOT DISTINCT FROM s.{c}" for c in keys)
+    return sql.with_ctes(
+        events_cte,
+        sql.series_ctes(keys, name),
+        sql.fit_ctes(keys, bounds),
+        select=f"""SELECT {k}s.rel_month, s.observed,
+       CASE WHEN f.fit_status = 'ok' THEN {sql.rate('CAST(s.rel_month AS DOUBLE)', 'f.sigma', 'f.k')} END AS predicted,
+       f.sigma, f.k
+FROM series s JOIN fit f ON TRUE{match}""",
+    )
+
+
+def _fit_sql(keys: tuple[str, ...] = (), bounds: FitBounds = DEFAULT_BOUNDS) -> str:
+    cols = "".join(f"{c}, " for c in keys)
+    return sql.with_ctes(
+        _EV, sql.series_ctes(keys), sql.fit_ctes(keys, bounds),
+        select=f"SELECT {cols}sigma, k, sse, max_month, observed_total, sigma_at_bound, k_at_bound, fit_status FROM fit",
+    )
+
+
+def _summary_select(keys: tuple[str, ...] = ()) -> str:
+    cols = "".join(f"{c}, " for c in keys)
+    h = "((CAST(round(sigma * 10000) AS BIGINT) + 50) // 100)"
+    return f"""SELECT {cols}CASE WHEN fit_status = 'ok' THEN printf('%d.%02d', {h} // 100, {h} % 100) END AS sigma_text,
+       CASE WHEN fit_status = 'ok' THEN CAST(floor(k) AS BIGINT) END AS total_defects, fit_status
+FROM fit"""
+
+
+def _curve_select(keys: tuple[str, ...] = ()) -> str:
+    cols = "".join(f"{c}, " for c in keys)
+    t = "(CAST(point AS DOUBLE) * (max_month + 2) / 99.0)"
+    return f"""SELECT {cols}CAST(point AS INTEGER) AS point, {t} AS t, {sql.rate(t, 'sigma', 'k')} AS predicted
+FROM (SELECT *, unnest(generate_series(0, 99)) AS point FROM fit WHERE fit_status = 'ok')"""
+
+
+def _chart_sql(keys: tuple[str, ...] = ()) -> str:
+    cols = "".join(f"{c}, " for c in keys)
+    return sql.with_ctes(
+        _EV, sql.series_ctes(keys), sql.fit_ctes(keys), f"curve AS ({_curve_select(keys)})",
+        select=f"""SELECT {cols}'observed' AS kind, CAST(rel_month AS DOUBLE) AS t, CAST(observed AS DOUBLE) AS value FROM series
+UNION ALL
+SELECT {cols}'predicted' AS kind, t, predicted AS value FROM curve""",
+    )
+
+
+CLOSED_PROJECT_FILTER_SQL = f"SELECT * FROM projects p WHERE {sql.CLOSED_SQL}"
+CLOSED_PROJECT_FILTER_RELAXED_SQL = f"SELECT * FROM projects p WHERE {sql.RELAXED_SQL}"
+CLOSED_DEFECT_EVENTS_SQL = sql.with_ctes(_EV, select="SELECT project_name, defect_date FROM ev")
+DEFECT_COUNT_SQL = sql.with_ctes(
+    _EV,
+    select="SELECT CAST(count(*) AS BIGINT) AS n_loaded, CAST(count(project_name) AS BIGINT) AS n_named, "
+    "count(*) > 0 AS has_data FROM ev",
+)
+DEFECT_COUNT_BY_SEGMENT_SQL = sql.with_ctes(
+    _EV,
+    select="SELECT business_unit, CAST(count(*) AS BIGINT) AS n_loaded, CAST(count(project_name) AS BIGINT) AS n_named "
+    "FROM ev GROUP BY business_unit",
+)
+PROJECT_START_SQL = sql.with_ctes(
+    _EV,
+    select="SELECT project_name, min(defect_date) AS start_date, CAST(count(*) AS BIGINT) AS n_events "
+    "FROM ev WHERE project_name IS NOT NULL GROUP BY project_name",
+)
+DEFECT_RELATIVE_MONTH_SQL = sql.with_ctes(
+    _EV,
+    _POOLED,
+    select="""SELECT e.project_name, e.defect_date, s.start_date,
+       CAST((year(e.defect_date) - year(s.start_date)) * 12 + month(e.defect_date) - month(s.start_date) + 1 AS INTEGER) AS rel_month
+FROM named e JOIN st s ON e.project_name = s.project_name""",
+)
+MONTHLY_HISTOGRAM_SQL = sql.with_ctes(
+    _EV, _POOLED, select="SELECT CAST(rel_month AS INTEGER) AS rel_month, CAST(observed AS BIGINT) AS observed FROM hist"
+)
+MAX_MONTH_SQL = sql.with_ctes(_EV, _POOLED, select="SELECT CAST(max_month AS INTEGER) AS max_month FROM mx")
+MONTH_SPINE_SQL = sql.with_ctes(_EV, _POOLED, select="SELECT CAST(rel_month AS INTEGER) AS rel_month FROM spine")
+MONTHLY_DEFECT_SERIES_SQL = sql.with_ctes(_EV, _POOLED, select="SELECT rel_month, observed FROM series")
+MONTHLY_DEFECT_SERIES_BY_SEGMENT_SQL = sql.with_ctes(
+    _EV, sql.series_ctes(SEGMENT), select="SELECT business_unit, rel_month, observed FROM series"
+)
+MONTHLY_DEFECT_SERIES_BY_PROJECT_SQL = sql.with_ctes(
+    _EV, sql.series_ctes(PROJECT), select="SELECT project_name, rel_month, observed FROM series"
+)
+FIT_INPUT_SQL = sql.with_ctes(
+    _EV,
+    sql.series_ctes(SEGMENT),
+    select="SELECT business_unit, list({'t': CAST(rel_month AS DOUBLE), 'y': CAST(observed AS DOUBLE)} "
+    "ORDER BY rel_month) AS points FROM series GROUP BY business_unit",
+)
+RAYLEIGH_FIT_SQL = _fit_sql()
+RAYLEIGH_FIT_WIDE_BOUNDS_SQL = _fit_sql(bounds=WIDE_BOUNDS)
+RAYLEIGH_FIT_BROAD_CURVE_SQL = _fit_sql(bounds=BROAD_CURVE_BOUNDS)
+RAYLEIGH_FIT_BY_SEGMENT_SQL = _fit_sql(SEGMENT)
+RAYLEIGH_FIT_BY_SEGMENT_WIDE_BOUNDS_SQL = _fit_sql(SEGMENT, WIDE_BOUNDS)
+RAYLEIGH_FIT_BY_PROJECT_SQL = _fit_sql(PROJECT)
+RAYLEIGH_FIT_BY_PROJECT_WIDE_BOUNDS_SQL = _fit_sql(PROJECT, WIDE_BOUNDS)
+RAYLEIGH_FIT_BY_UNIT_AND_METHODOLOGY_SQL = _fit_sql(UNIT_AND_METHODOLOGY)
+FIT_STATUS_SQL = sql.with_ctes(
+    _EV, sql.series_ctes(SEGMENT), sql.fit_ctes(SEGMENT),
+    select="SELECT business_unit, max_month, observed_total, fit_status FROM info",
+)
+FIT_ERROR_PROFILE_SQL = sql.with_ctes(
+    _EV,
+    _POOLED,
+    "pts AS (SELECT CAST(rel_month AS DOUBLE) AS t, CAST(observed AS DOUBLE) AS y FROM series)",
+    "cand AS (SELECT unnest(list_distinct(list_concat(generate_series(1000, 500000, 500), [500000]))) AS i "
+    "FROM (SELECT count(*) AS n FROM pts) WHERE n > 0)",
+    f"""sums AS (
+  SELECT c.i, sum(p.y * {sql._g('p.t', 'c.i', DEFAULT_BOUNDS)}) AS yg,
+         sum({sql._g('p.t', 'c.i', DEFAULT_BOUNDS)} * {sql._g('p.t', 'c.i', DEFAULT_BOUNDS)}) AS gg
+  FROM cand c JOIN pts p ON TRUE GROUP BY c.i
+)""",
+    f"withk AS (SELECT i, {sql._k('yg', 'gg', DEFAULT_BOUNDS)} AS k FROM sums)",
+    select=f"""SELECT CAST(w.i AS DOUBLE) / 10000.0 AS sigma, w.k,
+       sum((p.y - w.k * {sql._g('p.t', 'w.i', DEFAULT_BOUNDS)}) * (p.y - w.k * {sql._g('p.t', 'w.i', DEFAULT_BOUNDS)})) AS sse
+FROM withk w JOIN pts p ON TRUE GROUP BY w.i, w.k""",
+)
+FIT_SUMMARY_SQL = sql.with_ctes(_EV, _POOLED, sql.fit_ctes(), select=_summary_select())
+FIT_SUMMARY_BY_SEGMENT_SQL = sql.with_ctes(
+    _EV, sql.series_ctes(SEGMENT), sql.fit_ctes(SEGMENT), select=_summary_select(SEGMENT)
+)
+FORECAST_GRID_SQL = sql.with_ctes(
+    _EV,
+    _POOLED,
+    select="SELECT CAST(point AS INTEGER) AS point, CAST(point AS DOUBLE) * (max_month + 2) / 99.0 AS t "
+    "FROM (SELECT max_month, unnest(generate_series(0, 99)) AS point FROM mx WHERE max_month IS NOT NULL)",
+)
+FORECAST_CURVE_SQL = sql.with_ctes(_EV, _POOLED, sql.fit_ctes(), select=_curve_select())
+FORECAST_CURVE_BY_SEGMENT_SQL = sql.with_ctes(
+    _EV, sql.series_ctes(SEGMENT), sql.fit_ctes(SEGMENT), select=_curve_select(SEGMENT)
+)
+CHART_SERIES_SQL = _chart_sql()
+CHART_SERIES_BY_SEGMENT_SQL = _chart_sql(SEGMENT)
+DEFECT_FORECAST_SQL = _forecast_sql(_EV)
+DEFECT_FORECAST_WIDE_BOUNDS_SQL = _forecast_sql(_EV, bounds=WIDE_BOUNDS)
+DEFECT_FORECAST_RELAXED_STATUS_SQL = _forecast_sql(_EV_RELAXED)
+DEFECT_FORECAST_KEY_STARTS_SQL = _forecast_sql(_EV, name="project_key")
+DEFECT_FORECAST_BY_SEGMENT_SQL = _forecast_sql(_EV, SEGMENT)
+DEFECT_FORECAST_BY_PROJECT_SQL = _forecast_sql(_EV, PROJECT)
