@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from defectscope.operators import feed as feed_ops
 from defectscope.operators import forecast as fc
 from defectscope.operators.fit import fit_packed
+from defectscope.plans import sql
+from defectscope.plans.portfolio import _forecast_sql
 from defectscope.plans.star import packed_from_events
 from defectscope.sinks.tables import run_folder, write_table
 from defectscope.sources.tables import read_table
@@ -44,3 +46,26 @@ def feed_defect_forecast(spark: SparkSession, tables_dir: str, out_dir: str | No
     write_table(feed_ops.rejected(parsed), out, "feed_quarantine")
     packed = packed_from_events(feed_ops.feed_events(feed_ops.accepted(parsed)))
     return fc.forecast_rows(fit_packed(packed, keep=["ys"]))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FEED_DATE_PARSE_SQL = sql.with_ctes(
+    sql.PARSED_FEED_CTE,
+    select="SELECT feed_row, reported_on, defect_date, defect_date IS NOT NULL AS is_valid FROM parsed",
+)
+FEED_DEFECT_EVENTS_SQL = sql.with_ctes(
+    sql.PARSED_FEED_CTE,
+    select="SELECT feed_row, project_name, defect_date, severity, source_file, received_at FROM parsed "
+    "WHERE defect_date IS NOT NULL AND project_name IS NOT NULL",
+)
+FEED_QUARANTINE_SQL = sql.with_ctes(
+    sql.PARSED_FEED_CTE,
+    select="SELECT feed_row, source_file, line_no, project_name, reported_on, "
+    "CASE WHEN defect_date IS NULL THEN 'bad_date' ELSE 'missing_name' END AS reason FROM parsed "
+    "WHERE defect_date IS NULL OR project_name IS NULL",
+)
+FEED_DEFECT_FORECAST_SQL = _forecast_sql(
+    sql.PARSED_FEED_CTE
+    + ",\nev AS (SELECT project_name, defect_date FROM parsed WHERE defect_date IS NOT NULL AND project_name IS NOT NULL)"
+)

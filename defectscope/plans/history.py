@@ -13,6 +13,7 @@ from defectscope.functions.dates import month_index, yyyymm
 from defectscope.operators import star as star_ops
 from defectscope.operators import timeline as tl
 from defectscope.operators.fit import DEFAULT_BOUNDS, FIT_COLUMNS, STATUS_NO_DATA, STATUS_OK, FitBounds, fit_packed
+from defectscope.plans import sql
 from defectscope.plans.star import Star, events
 
 DEFAULT_FIRST_CUTOFF = dt.date(2015, 1, 1)
@@ -141,6 +142,55 @@ def open_project_defect_outlook(spark: SparkSession, tables_dir: str) -> DataFra
     return open_outlook(Star.load(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- reference SQL
+
+FORECAST_BACKTEST_SQL = sql.with_ctes(
+    sql.events_cte(),
+    "cutoffs AS (SELECT CAST(unnest(generate_series(DATE '2015-01-01', DATE '2026-07-01', INTERVAL 1 MONTH)) AS DATE) AS cutoff)",
+    "evc AS (SELECT c.cutoff, e.* FROM ev e JOIN cutoffs c ON e.defect_date < c.cutoff)",
+    sql.series_ctes(["cutoff"], source="evc"),
+    sql.fit_ctes(["cutoff"]),
+    select="""SELECT c.cutoff, f.max_month, f.observed_total, f.sigma, f.k, f.sse, coalesce(f.fit_status, 'no_data') AS fit_status
+FROM cutoffs c LEFT JOIN fit f ON f.cutoff = c.cutoff""",
+)
+
+LATE_DEFECT_RESTATEMENTS_SQL = """WITH ev AS (
+  SELECT p.project_name, c.day_date AS defect_date, d.loaded_at
+  FROM defects d
+  JOIN projects p ON d.project_key = p.project_key
+  JOIN calendar_days c ON d.date_key = c.date_key
+  WHERE p.status IN ('Completado', 'Terminado') AND p.project_name IS NOT NULL
+),
+starts AS (
+  SELECT project_name,
+         min(defect_date) FILTER (WHERE loaded_at <= TIMESTAMP '2024-01-01 00:00:00') AS start_before,
+         min(defect_date) AS start_after
+  FROM ev GROUP BY project_name
+)
+SELECT project_name, start_before, start_after,
+       CAST((year(start_before) - year(start_after)) * 12 + month(start_before) - month(start_after) AS INTEGER) AS months_shift
+FROM starts WHERE start_before IS NOT NULL AND start_before <> start_after"""
+
+START_COHORT_SERIES_SQL = sql.with_ctes(
+    sql.events_cte(),
+    "c_st AS (SELECT project_name, min(defect_date) AS start_date FROM ev WHERE project_name IS NOT NULL GROUP BY project_name)",
+    "evc AS (SELECT e.*, year(s.start_date) * 100 + month(s.start_date) AS start_month "
+    "FROM ev e JOIN c_st s ON e.project_name = s.project_name)",
+    "sizes AS (SELECT year(start_date) * 100 + month(start_date) AS start_month, count(*) AS n_projects FROM c_st GROUP BY 1)",
+    sql.series_ctes(["start_month"], source="evc"),
+    select="""SELECT CAST(s.start_month AS INTEGER) AS start_month, s.rel_month, s.observed, CAST(z.n_projects AS BIGINT) AS n_projects
+FROM series s JOIN sizes z ON s.start_month = z.start_month""",
+)
+
+OPEN_PROJECT_DEFECT_OUTLOOK_SQL = sql.with_ctes(
+    sql.events_cte(project_filter="p.status IS NOT NULL AND p.status NOT IN ('Completado', 'Terminado')"),
+    sql.series_ctes(["project_name"]),
+    sql.fit_ctes(["project_name"]),
+    select="""SELECT project_name, max_month, observed_total, sigma, k,
+       CASE WHEN fit_status = 'ok' THEN k - observed_total END AS remaining, fit_status FROM fit""",
+)
+
+
 __all__ = [
     "FIT_COLUMNS",
     "backtest",

@@ -108,3 +108,48 @@ def star_integrity_report(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Write the per-reason integrity counts as ``star_integrity_report`` and return them."""
     out = out_dir or run_folder(spark, "star_integrity_report")
     return write_table(integrity_counts(Star.load(spark, tables_dir)), out, "star_integrity_report")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LOOKUPS = """pk AS (
+  SELECT project_key, count(*) AS p_rows, any_value(status) AS status, any_value(project_name) AS project_name
+  FROM projects WHERE project_key IS NOT NULL GROUP BY project_key
+),
+dk AS (SELECT DISTINCT date_key FROM calendar_days),
+flagged AS (
+  SELECT d.*, pk.p_rows, pk.status AS p_status, pk.project_name AS p_name, dk.date_key AS c_key
+  FROM defects d LEFT JOIN pk ON d.project_key = pk.project_key LEFT JOIN dk ON d.date_key = dk.date_key
+)"""
+
+DEFECT_QUARANTINE_SQL = f"""WITH {_LOOKUPS},
+reasons AS (
+  SELECT defect_id, project_key, date_key, severity, phase, component, summary, tags, fix_hours, loaded_at,
+    CASE WHEN project_key IS NULL THEN 'null_project_key'
+         WHEN p_rows IS NULL THEN 'unknown_project_key'
+         WHEN date_key IS NULL THEN 'null_date_key'
+         WHEN c_key IS NULL THEN 'unknown_date_key'
+         WHEN p_status IS NULL OR p_status NOT IN ('Completado', 'Terminado') THEN 'not_closed'
+         WHEN p_name IS NULL THEN 'null_project_name' END AS reason
+  FROM flagged
+)
+SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+STAR_INTEGRITY_REPORT_SQL = f"""WITH {_LOOKUPS},
+totals AS (
+  SELECT
+    count(*) FILTER (WHERE project_key IS NULL) AS null_project_key,
+    count(*) FILTER (WHERE project_key IS NOT NULL AND p_rows IS NULL) AS unknown_project_key,
+    count(*) FILTER (WHERE p_rows >= 2) AS repeated_project_key,
+    count(*) FILTER (WHERE date_key IS NULL) AS null_date_key,
+    count(*) FILTER (WHERE date_key IS NOT NULL AND c_key IS NULL) AS unknown_date_key,
+    count(*) FILTER (WHERE p_rows IS NOT NULL AND (p_status IS NULL OR p_status NOT IN ('Completado', 'Terminado'))) AS not_closed,
+    count(*) FILTER (WHERE p_rows IS NOT NULL AND p_name IS NULL) AS null_project_name,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM defects)) AS repeated_defect_row,
+    count(*) AS total_rows
+  FROM flagged
+)
+SELECT reason, CAST(defect_rows AS BIGINT) AS defect_rows, CAST(total_rows AS BIGINT) AS total_rows
+FROM totals UNPIVOT (defect_rows FOR reason IN (
+  null_project_key, unknown_project_key, repeated_project_key, null_date_key,
+  unknown_date_key, not_closed, null_project_name, repeated_defect_row))"""

@@ -23,6 +23,7 @@ from defectscope.operators import forecast as fc
 from defectscope.operators import star as star_ops
 from defectscope.operators import timeline as tl
 from defectscope.operators.fit import DEFAULT_BOUNDS, FitBounds, fit_packed
+from defectscope.plans import sql
 from defectscope.plans.portfolio import summary_columns
 from defectscope.plans.star import Star, events, packed_from_events
 from defectscope.sinks.tables import run_folder, write_table
@@ -64,3 +65,18 @@ def defect_forecast_report(spark: SparkSession, tables_dir: str, out_dir: str |
     """Run the report job on the star tables in ``tables_dir``."""
     out = out_dir or run_folder(spark, "defect_forecast_report")
     return report_job(events(Star.load(spark, tables_dir)), out, bounds)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_H = "((CAST(round(f.sigma * 10000) AS BIGINT) + 50) // 100)"
+DEFECT_FORECAST_REPORT_SQL = sql.with_ctes(
+    sql.events_cte(),
+    sql.series_ctes(),
+    sql.fit_ctes(),
+    select=f"""SELECT (SELECT CAST(count(*) AS BIGINT) FROM ev) AS n_loaded, f.sigma, f.k, f.sse, f.max_month, f.observed_total,
+       f.fit_status,
+       CASE WHEN f.fit_status = 'ok' THEN printf('%d.%02d', {_H} // 100, {_H} % 100) END AS sigma_text,
+       CASE WHEN f.fit_status = 'ok' THEN CAST(floor(f.k) AS BIGINT) END AS total_defects
+FROM fit f""",
+)

@@ -34,13 +34,13 @@ def _window(keys: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)}" if keys else ""
 
 
-def events_cte(closed: str = CLOSED_SQL, project_filter: str | None = None) -> str:
+def events_cte(closed: str = CLOSED_SQL, project_filter: str | None = None, projects: str = "projects") -> str:
     """``ev``: the closed-project extract at defect grain with project attributes."""
     where = project_filter if project_filter is not None else closed
     return f"""ev AS (
   SELECT p.project_key, p.project_name, p.business_unit, p.methodology, c.day_date AS defect_date
   FROM defects d
-  JOIN projects p ON d.project_key = p.project_key
+  JOIN {projects} p ON d.project_key = p.project_key
   JOIN calendar_days c ON d.date_key = c.date_key
   WHERE {where}
 )"""
@@ -149,3 +149,32 @@ def rate(t: str, sigma: str, k: str) -> str:
 
 def with_ctes(*ctes: str, select: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + select
+
+
+def latest_change_cte(as_of: str | None = None) -> str:
+    """``last``: each project's latest logged change (greatest changed_at, then change_id)."""
+    cond = f" AND changed_at <= {as_of}" if as_of else ""
+    return f"""ranked_log AS (
+  SELECT *, row_number() OVER (PARTITION BY project_key ORDER BY changed_at DESC, change_id DESC) AS rn
+  FROM project_status_log WHERE project_key IS NOT NULL{cond}
+),
+last AS (SELECT project_key, to_status, changed_at FROM ranked_log WHERE rn = 1)"""
+
+
+CURRENT_PROJECTS_CTE = """current_projects AS (
+  SELECT p.project_key, p.project_name,
+         CASE WHEN last.project_key IS NOT NULL THEN last.to_status ELSE p.status END AS status,
+         p.business_unit, p.client_name, p.methodology, p.planned_start, p.closed_on, p.team_size,
+         last.changed_at AS status_changed_at
+  FROM projects p LEFT JOIN last ON p.project_key = last.project_key
+)"""
+
+ISO_DATE_SQL = (
+    "CASE WHEN regexp_full_match(reported_on, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?') "
+    "AND strftime(try_strptime(substr(reported_on, 1, 10), '%Y-%m-%d'), '%Y-%m-%d') = substr(reported_on, 1, 10) "
+    "THEN CAST(try_strptime(substr(reported_on, 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+
+PARSED_FEED_CTE = f"""parsed AS (
+  SELECT *, {ISO_DATE_SQL} AS defect_date FROM defect_feed
+)"""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from defectscope.operators import forecast as fc
 from defectscope.operators.status import apply_latest_status, closed_as_of, latest_changes
+from defectscope.plans import sql
+from defectscope.plans.portfolio import _forecast_sql
 from defectscope.plans.star import Star, fitted_series
 from defectscope.sinks.tables import run_folder, write_table
 from defectscope.sources.tables import read_table
@@ -46,3 +48,17 @@ def defect_forecast_current_status(spark: SparkSession, tables_dir: str) -> Data
     log = read_table(spark, tables_dir, "project_status_log")
     current = current_projects(star.projects, log).drop("status_changed_at")
     return fc.forecast_rows(fitted_series(star.with_projects(current)))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PROJECT_STATUS_CURRENT_SQL = sql.with_ctes(
+    sql.latest_change_cte(), sql.CURRENT_PROJECTS_CTE, select="SELECT * FROM current_projects"
+)
+CLOSED_PROJECTS_ASOF_SQL = sql.with_ctes(
+    sql.latest_change_cte("TIMESTAMP '2022-01-01 00:00:00'"),
+    select="SELECT project_key, to_status AS status, changed_at FROM last WHERE to_status IN ('Completado', 'Terminado')",
+)
+DEFECT_FORECAST_CURRENT_STATUS_SQL = _forecast_sql(
+    sql.latest_change_cte() + ",\n" + sql.CURRENT_PROJECTS_CTE + ",\n" + sql.events_cte(projects="current_projects")
+)

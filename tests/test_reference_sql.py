@@ -48,6 +48,16 @@ JOBS = {
         "defect_forecast_by_segment",
         "defect_forecast_by_project",
     ],
+    "quality": ["defect_quarantine", "star_integrity_report"],
+    "status": ["project_status_current", "closed_projects_asof", "defect_forecast_current_status"],
+    "feed": ["feed_date_parse", "feed_defect_events", "feed_quarantine", "feed_defect_forecast"],
+    "history": [
+        "forecast_backtest",
+        "late_defect_restatements",
+        "start_cohort_series",
+        "open_project_defect_outlook",
+    ],
+    "report": ["defect_forecast_report"],
 }
 
 CASES = [(m, j) for m, jobs in JOBS.items() for j in jobs]
