@@ -44,19 +44,31 @@ def streaming_counts(defect_stream: DataFrame, projects: DataFrame, calendar: Da
 
 
 def refresh_tables(counts: DataFrame, out_dir: str, by: Sequence[str] = (), name: str = "project_name",
-                   bounds: FitBounds = DEFAULT_BOUNDS) -> None:
-    """Rewrite ``starts``, ``series`` and ``fit`` from complete month counts."""
-    write_table(tl.project_starts(counts, by, name), out_dir, "starts")
+                   bounds: FitBounds = DEFAULT_BOUNDS, tables: Sequence[str] = ("starts", "series", "fit")) -> None:
+    """Rewrite the chosen tables from complete month counts.
+
+    ``starts`` holds each project's first defect date and event count;
+    ``series`` the dense monthly series, with fitted values when ``fit`` is
+    also chosen; ``fit`` one row per series.
+    """
+    if "starts" in tables:
+        write_table(tl.project_starts(counts, by, name), out_dir, "starts")
+    if "series" not in tables and "fit" not in tables:
+        return
     timeline = tl.with_starts(counts, [c for c in by if c != name], name)
     packed = tl.pack_series(tl.monthly_histogram(timeline, by), by)
+    if "fit" not in tables:
+        write_table(tl.dense_series(packed, by), out_dir, "series")
+        return
     fitted = write_table(fit_packed(packed, by, bounds, keep=["ys"]), out_dir, "fitted_series")
     write_table(fitted.select(*by, *FIT_COLUMNS), out_dir, "fit")
-    write_table(fc.forecast_rows(fitted, by), out_dir, "series")
+    if "series" in tables:
+        write_table(fc.forecast_rows(fitted, by), out_dir, "series")
 
 
 def run_forecast_stream(defect_stream: DataFrame, projects: DataFrame, calendar: DataFrame, out_dir: str,
                         checkpoint_dir: str, by: Sequence[str] = (), bounds: FitBounds = DEFAULT_BOUNDS,
-                        available_now: bool = True):
+                        available_now: bool = True, tables: Sequence[str] = ("starts", "series", "fit")):
     """Start the stream; with ``available_now`` it consumes what is there and stops.
 
     Returns the streaming query (already finished when ``available_now``).
@@ -65,7 +77,7 @@ def run_forecast_stream(defect_stream: DataFrame, projects: DataFrame, calendar:
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, _batch_id: refresh_tables(batch, out_dir, by, bounds=bounds))
+        .foreachBatch(lambda batch, _batch_id: refresh_tables(batch, out_dir, by, bounds=bounds, tables=tables))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
