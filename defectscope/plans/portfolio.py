@@ -463,3 +463,10 @@ DEFECT_FORECAST_RELAXED_STATUS_SQL = _forecast_sql(_EV_RELAXED)
 DEFECT_FORECAST_KEY_STARTS_SQL = _forecast_sql(_EV, name="project_key")
 DEFECT_FORECAST_BY_SEGMENT_SQL = _forecast_sql(_EV, SEGMENT)
 DEFECT_FORECAST_BY_PROJECT_SQL = _forecast_sql(_EV, PROJECT)
+
+
+def rayleigh_fit_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pooled fit as a continuous bounded least-squares minimum."""
+    from defectscope.operators.global_fit import fit_global
+
+    return fit_global(packed_series(Star.load(spark, tables_dir)))

@@ -102,3 +102,34 @@ def test_bounds_are_validated():
         FitBounds(sigma_min=0.01)
     with pytest.raises(ValueError):
         FitBounds(k_min=0.0)
+
+
+def _dense_continuous_sse(ys, bounds: FitBounds, step=1e-5):
+    """Brute force over a fine sigma grid: an upper bound of the true minimum."""
+    y = np.asarray(ys, dtype=float)
+    t = np.arange(1, len(y) + 1, dtype=float)
+    best = math.inf
+    for start in np.arange(bounds.sigma_min, bounds.sigma_max, 1.0):
+        s = np.arange(start, min(start + 1.0, bounds.sigma_max) + step / 2, step)[:, None]
+        g = t / s**2 * np.exp(-(t**2) / (2 * s**2))
+        k = np.clip((g @ y) / (g * g).sum(axis=1), bounds.k_min, bounds.k_max)
+        best = min(best, float((((y - k[:, None] * g) ** 2).sum(axis=1)).min()))
+    return best
+
+
+@pytest.mark.parametrize("name", ["star", "two_basins", "plateau", "cap"])
+def test_global_fit_reaches_the_continuous_minimum(spark, name):
+    from defectscope.operators.global_fit import fit_global
+    from defectscope.operators.timeline import pack_series
+
+    ys = next(c[1] for c in CASES if c[0] == name)
+    rows = [(float(t), int(round(y * 1000))) for t, y in enumerate(ys, start=1)]
+    df = spark.createDataFrame([(int(t), y) for t, y in rows], "rel_month int, observed long")
+    got = fit_global(pack_series(df)).collect()[0]
+    scaled = [y for _, y in rows]
+    bounds = DEFAULT_BOUNDS
+    m = _dense_continuous_sse(scaled, bounds)
+    total = float(np.sum(np.square(scaled)))
+    assert got.fit_status == "ok"
+    assert bounds.sigma_min <= got.sigma <= bounds.sigma_max and bounds.k_min <= got.k <= bounds.k_max
+    assert got.sse <= m * (1 + 1e-6) + 1e-9 * total
