@@ -27,9 +27,12 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def closed_status(status: Column | str = "status", relaxed: bool = False,
-                  statuses: Sequence[str] = CLOSED_STATUSES) -> Column:
+                  statuses: Sequence[str] = CLOSED_STATUSES, null_as_false: bool = True) -> Column:
     """True when a status is closed; null and unknown statuses are false.
 
+    As a row filter, pass ``null_as_false=False``: the bare ``IN`` keeps the
+    same rows and can be pushed into the Parquet scan.
+
     The exact match is case-, accent- and space-sensitive.  The relaxed match
     ignores letter case and trailing spaces only, so ' Completado' and
     'Completada' still do not qualify.
@@ -39,13 +42,13 @@ def closed_status(status: Column | str = "status", relaxed: bool = False,
         cond = F.lower(F.rtrim(s)).isin([v.lower() for v in statuses])
     else:
         cond = s.isin(list(statuses))
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(cond, F.lit(False)) if null_as_false else cond
 
 
 def closed_projects(projects: DataFrame, relaxed: bool = False,
                     statuses: Sequence[str] = CLOSED_STATUSES) -> DataFrame:
     """Project rows, all columns and repeats kept, whose status is closed."""
-    return projects.where(closed_status("status", relaxed, statuses))
+    return projects.where(closed_status("status", relaxed, statuses, null_as_false=False))
 
 
 def sized_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:

@@ -121,7 +121,9 @@ def start_cohort_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def open_outlook(star: Star, bounds: FitBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Expected remaining defects of each open project name from its own fit."""
-    open_projects = star.projects.where(F.col("status").isNotNull() & ~star_ops.closed_status("status"))
+    open_projects = star.projects.where(
+        F.col("status").isNotNull() & ~F.col("status").isin(*star_ops.CLOSED_STATUSES)
+    )
     ev = star_ops.star_events(star.defects, open_projects, star.calendar, ["project_name"])
     packed = tl.pack_series(tl.monthly_histogram(tl.timeline(ev), ["project_name"]), ["project_name"])
     fits = fit_packed(packed, ["project_name"], bounds)
