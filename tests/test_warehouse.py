@@ -1,26 +1,22 @@
-"""The JDBC read plan, checked without a database."""
+"""The JDBC read plan, checked without a JDBC database."""
 
 from __future__ import annotations
 
-from defectscope.sources.warehouse import Warehouse, date_key_predicates, extract_query
-
+import duckdb
 
-def _covers(preds, value):
-    # Evaluate the generated predicates for one date_key value.
-    hits = 0
-    for p in preds:
-        expr = p.replace("date_key", repr(value)).replace("IS NULL", "is None").replace(" OR ", " or ").replace(" AND ", " and ")
-        if value is None and "is None" not in expr:
-            continue
-        if eval(expr):
-            hits += 1
-    return hits
+from defectscope.sources.warehouse import Warehouse, date_key_predicates, extract_query
 
 
 def test_predicates_are_disjoint_and_complete():
-    preds = date_key_predicates(2012, 2027)
-    for value in [None, 0, 19000101, 20120101, 20151231, 20160101, 20271231, 20991231, 99999999]:
-        assert _covers(preds, value) == 1, value
+    values = [None, 0, 19000101, 20120101, 20151231, 20160101, 20271231, 20991231, 99999999]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (date_key BIGINT)")
+    con.executemany("INSERT INTO t VALUES (?)", [(v,) for v in values])
+    hits = {}
+    for pred in date_key_predicates(2012, 2027):
+        for (v,) in con.execute(f"SELECT date_key FROM t WHERE {pred}").fetchall():
+            hits[v] = hits.get(v, 0) + 1
+    assert hits == {v: 1 for v in values}
 
 
 def test_extract_query_keeps_exact_closed_statuses():
