@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-mm-dd, optionally followed by T and a 24-hour hh:mm:ss time.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+# yyyy-mm-dd, optionally followed by T and a 24-hour hh:mm:ss time; \z (not $)
+# so that a trailing line break does not pass.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def _col(c: Column | str) -> Column:
