@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # yyyy-mm-dd, optionally followed by T and a 24-hour hh:mm:ss time; \z (not $)
 # so that a trailing line break does not pass.
@@ -49,3 +50,23 @@ def strict_iso_date(text: Column | str) -> Column:
     parsed = F.try_to_date(day, "yyyy-MM-dd")
     ok = t.rlike(ISO_DATE_PATTERN) & (F.date_format(parsed, "yyyy-MM-dd") == day)
     return F.when(ok, parsed)
+
+
+def coerce_event_dates(df, column: str = "defect_date", invalid: str = "raise"):
+    """Coerce ``column`` (date, timestamp or ISO text) to a date.
+
+    A value that is null or cannot be read makes the job fail with
+    ``invalid="raise"`` (the default: a defect without a usable date cannot
+    be placed in a project month), or drops the row with ``invalid="drop"``.
+    The check runs inside the job, so no extra pass over the data is made.
+    """
+    if invalid not in ("raise", "drop"):
+        raise ValueError("invalid must be 'raise' or 'drop'")
+    source = F.col(column)
+    parsed = source.try_cast("date") if isinstance(df.schema[column].dataType, T.StringType) else source.cast("date")
+    if invalid == "drop":
+        return df.withColumn(column, parsed).where(F.col(column).isNotNull())
+    checked = F.when(
+        parsed.isNull(), F.raise_error(F.concat(F.lit(f"unusable {column}: "), F.coalesce(source.cast("string"), F.lit("null"))))
+    ).otherwise(parsed)
+    return df.withColumn(column, checked.cast("date"))

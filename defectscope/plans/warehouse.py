@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from defectscope.functions.dates import coerce_event_dates
 from defectscope.operators import forecast as fc
 from defectscope.plans.report import report_job
 from defectscope.plans.star import Star, fitted_series
@@ -19,7 +20,9 @@ def warehouse_defect_extract(spark: SparkSession, w: Warehouse) -> DataFrame:
 
 def warehouse_defect_forecast(spark: SparkSession, w: Warehouse, out_dir: str | None = None) -> DataFrame:
     """The report job on the warehouse extract; writes fit, series, forecast and chart."""
-    events = warehouse_extract(spark, w).withColumn("n", F.lit(1).cast("long"))
+    # The database may return the day as a timestamp or text: coerce it, failing on unusable dates.
+    extract = coerce_event_dates(warehouse_extract(spark, w), "defect_date")
+    events = extract.withColumn("n", F.lit(1).cast("long"))
     return report_job(events, out_dir or run_folder(spark, "warehouse_defect_forecast"))
 
 

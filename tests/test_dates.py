@@ -57,3 +57,19 @@ def test_summary_formatting(spark):
     df = spark.createDataFrame([(1.716, 9.3607), (0.6974, 999.99), (50.0, 1000.0), (2.675, 0.1)], "s double, k double")
     got = [(r.t, r.n) for r in df.select(sigma_text("s").alias("t"), total_defects("k").alias("n")).collect()]
     assert got == [("1.72", 9), ("0.70", 999), ("50.00", 1000), ("2.68", 0)]
+
+
+def test_event_dates_raise_or_drop(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import AnalysisException
+
+    from defectscope.functions.dates import coerce_event_dates
+
+    df = spark.createDataFrame([("Alfa", "2023-01-05"), ("Beta", "2023-02-30"), ("Gamma", None)], "n string, d string")
+    kept = coerce_event_dates(df, "d", invalid="drop").collect()
+    assert [(r.n, r.d) for r in kept] == [("Alfa", dt.date(2023, 1, 5))]
+    with pytest.raises((PySparkException, AnalysisException, Exception)) as info:
+        coerce_event_dates(df, "d").collect()
+    assert "unusable d" in str(info.value)
+    good = spark.createDataFrame([("Alfa", dt.date(2023, 1, 5))], "n string, d date")
+    assert coerce_event_dates(good, "d").collect()[0].d == dt.date(2023, 1, 5)
