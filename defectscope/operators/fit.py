@@ -20,11 +20,14 @@ decide.
 The search runs on rows.  The packed series (one row per series, bounded by
 the calendar span) are checkpointed with a numeric series id and exploded to
 one row per month, hash-partitioned by that id over all cores.  Each stage
-expands every month by its series' candidates and sums per (series,
+expands the months of every series by its candidates and sums per (series,
 candidate) in code-generated aggregations; because everything is partitioned
-by the series id, no stage shuffles again.  The cost per series is about
-1,100 candidates times its number of months, whatever its defect volume, so
-one hot project costs no more than any other project of the same length.
+by the series id, no stage shuffles the months again.  The first and largest
+stage expands only months with defects: ``sum(g^2)`` over t = 1..n depends
+on the candidate and the series length alone and comes from one shared
+prefix-sum table.  The cost per series is about 1,100 candidates times its
+number of months, whatever its defect volume, so one hot project costs no
+more than any other project of the same length.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectscope.functions.rayleigh import rayleigh_g
@@ -184,16 +187,45 @@ def _stage_pick(sums: DataFrame, keys: Sequence[str], b: FitBounds) -> DataFrame
     )
 
 
-def _search(points: DataFrame, keys: Sequence[str], b: FitBounds) -> DataFrame:
-    """The three-stage lattice search over rows ``(*keys, _t, _y)``; returns ``(*keys, _best)``.
+def _coarse_sums(points: DataFrame, lengths: DataFrame, b: FitBounds, parallelism: int) -> DataFrame:
+    """Stage-1 ``(_sid, _i, yg, gg)`` without expanding the empty months.
 
-    Each stage expands every point by the candidates of its series and sums
-    per (series, candidate) in code-generated aggregations.
+    ``sum(y g)`` only needs months with defects.  ``sum(g^2)`` over t = 1..n
+    depends on the candidate and the series length alone, so it comes from
+    one shared prefix-sum table over (candidate, t), whose size is the number
+    of candidates times the longest series.
     """
-    coarse = points.select(*keys, "_t", "_y", F.explode(b.coarse_column()).alias("_i"))
-    best = _stage_pick(_stage_sums(coarse, keys, b), keys, b)
+    yg = _stage_sums(
+        points.where(F.col("_y") != 0).select("_sid", "_t", "_y", F.explode(b.coarse_column()).alias("_i")),
+        ["_sid"], b,
+    ).drop("gg")
+    longest = lengths.agg(F.max("_n").alias("_n"))
+    steps = longest.select(F.explode(b.coarse_column()).alias("_i"), "_n").select(
+        "_i", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_n")
+    )
+    g = rayleigh_g(F.col("_n").cast("double"), F.col("_i").cast("double") / float(b.lattice))
+    prefix = Window.partitionBy("_i").orderBy("_n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gg_table = steps.withColumn("gg", F.sum(g * g).over(prefix))
+    candidates = (
+        lengths.repartition(parallelism, "_sid")
+        .select("_sid", "_n", F.explode(b.coarse_column()).alias("_i"))
+        .join(gg_table, ["_i", "_n"])
+    )
+    return candidates.join(yg, ["_sid", "_i"], "left").select(
+        "_sid", "_i", F.coalesce(F.col("yg"), F.lit(0.0)).alias("yg"), "gg"
+    )
+
+
+def _search(points: DataFrame, lengths: DataFrame, b: FitBounds, parallelism: int) -> DataFrame:
+    """The three-stage lattice search over rows ``(_sid, _t, _y)``; returns ``(_sid, _best)``.
+
+    Each stage expands the months of every series by its candidates and
+    sums per (series, candidate) in code-generated aggregations.
+    """
+    keys = ["_sid"]
+    best = _stage_pick(_coarse_sums(points, lengths, b, parallelism), keys, b)
     for span, step in ((b.mid_span, b.mid_step), (b.fine_span, 1)):
-        around = points.join(best, list(keys)).select(
+        around = points.join(best, keys).select(
             *keys, "_t", "_y", F.explode(_around(F.col("_best"), span, step, b)).alias("_i")
         )
         best = _stage_pick(_stage_sums(around, keys, b), keys, b)
@@ -237,9 +269,10 @@ def fit_packed(packed: DataFrame, by: Sequence[str] = (), bounds: FitBounds = DE
         # rather than letting adaptive execution pack them into one task.
         .repartition(parallelism, "_sid")
     )
+    lengths = base.where(F.col("fit_status") == STATUS_OK).select("_sid", F.col("max_month").alias("_n"))
     fys = F.col("_fit_ys")
     staged = (
-        base.join(_search(points, ["_sid"], b), "_sid", "left")
+        base.join(_search(points, lengths, b, parallelism), "_sid", "left")
         .withColumn("_fit_ys", F.when(F.col("fit_status") == STATUS_OK, ys))
         .withColumn("sigma", F.col("_best").cast("double") / float(b.lattice))
         .withColumn("_g", _g_values(fys, F.col("sigma")))
