@@ -62,7 +62,7 @@ def _defect(i, project_key, date_key, loaded=dt.datetime(2023, 6, 1)):
     return (i, project_key, date_key, "Media", "Pruebas", "api", "resumen", [], 1.0, loaded)
 
 
-# The hand-checkable star: expected series 2, 4, 2, 0, 1 (sum 9) from 10 loaded rows.
+# A small star schema made up for the tests: expected series 2, 4, 2, 0, 1 (sum 9) from 10 loaded rows.
 HAND_PROJECTS = [
     _project(1, "Alfa", "Completado"),
     _project(2, "Beta", "Terminado"),

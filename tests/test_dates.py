@@ -9,7 +9,7 @@ import pytest
 from defectscope.functions.dates import month_index, relative_month, strict_iso_date
 from defectscope.functions.rayleigh import sigma_text, total_defects
 
-# Report dates as a tracker export might type them, valid and not.
+# Report dates made up for the test, typed as a tracker export might, valid and not.
 TEXTS = [
     ("2023-01-05", dt.date(2023, 1, 5)),
     ("2023-01-05T23:59:59", dt.date(2023, 1, 5)),

@@ -20,7 +20,7 @@ from tests.conftest import HAND_DAYS, HAND_PROJECTS, _defect, write_star
 LOAD_1 = dt.datetime(2023, 1, 10)
 LOAD_2 = dt.datetime(2023, 4, 10)
 
-# First wave, then a second wave with a back-dated defect that moves Beta's start.
+# Made-up defect rows: a first wave, then a second with a back-dated defect that moves Beta's start.
 WAVE_1 = [
     _defect(1, 1, 20221130, LOAD_1),
     _defect(2, 1, 20221201, LOAD_1),
