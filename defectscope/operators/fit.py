@@ -118,19 +118,19 @@ def _g_values(ys: Column, sigma: Column) -> Column:
     return F.transform(ys, lambda y, j: rayleigh_g((j + 1).cast("double"), sigma))
 
 
-def _sums_of(ys: Column, gs: Column) -> tuple[Column, Column]:
+def curve_sums_of(ys: Column, gs: Column) -> tuple[Column, Column]:
     """``sum(y g)`` and ``sum(g^2)`` from aligned arrays."""
     yg = F.aggregate(F.zip_with(ys, gs, lambda y, g: y.cast("double") * g), F.lit(0.0), lambda a, x: a + x)
     gg = F.aggregate(gs, F.lit(0.0), lambda a, g: a + g * g)
     return yg, gg
 
 
-def _sums(ys: Column, sigma: Column) -> tuple[Column, Column]:
+def curve_sums(ys: Column, sigma: Column) -> tuple[Column, Column]:
     """``sum(y g)`` and ``sum(g^2)`` over the dense series at t = 1, 2, ..."""
-    return _sums_of(ys, _g_values(ys, sigma))
+    return curve_sums_of(ys, _g_values(ys, sigma))
 
 
-def _k_of(yg: Column, gg: Column, b: FitBounds) -> Column:
+def best_k(yg: Column, gg: Column, b: FitBounds) -> Column:
     return F.least(F.greatest(yg / gg, F.lit(float(b.k_min))), F.lit(float(b.k_max)))
 
 
@@ -179,7 +179,7 @@ def _stage_pick(sums: DataFrame, keys: Sequence[str], b: FitBounds) -> DataFrame
     A series has one row per candidate, so the collected list is bounded by
     the number of candidates of a stage.
     """
-    k = _k_of(F.col("yg"), F.col("gg"), b)
+    k = best_k(F.col("yg"), F.col("gg"), b)
     score = k * k * F.col("gg") - k * F.col("yg") * 2.0
     scored = sums.select(*keys, F.struct(F.col("_i").alias("i"), score.alias("s")).alias("_c"))
     return scored.groupBy(*keys).agg(F.collect_list("_c").alias("_c")).select(
@@ -277,8 +277,8 @@ def fit_packed(packed: DataFrame, by: Sequence[str] = (), bounds: FitBounds = DE
         .withColumn("sigma", F.col("_best").cast("double") / float(b.lattice))
         .withColumn("_g", _g_values(fys, F.col("sigma")))
     )
-    yg, gg = _sums_of(fys, F.col("_g"))
-    fitted = staged.withColumn("k", _k_of(yg, gg, b))
+    yg, gg = curve_sums_of(fys, F.col("_g"))
+    fitted = staged.withColumn("k", best_k(yg, gg, b))
     sse = F.aggregate(
         F.zip_with(fys, F.col("_g"), lambda y, g: F.pow(y.cast("double") - F.col("k") * g, 2)),
         F.lit(0.0),

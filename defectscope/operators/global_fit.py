@@ -18,36 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from defectscope.functions.rayleigh import rayleigh_g
-from defectscope.operators.fit import DEFAULT_BOUNDS, STATUS_OK, FitBounds, _k_of
+from defectscope.operators.fit import DEFAULT_BOUNDS, STATUS_OK, FitBounds, best_k, curve_sums
 from defectscope.sinks.tables import ensure_checkpoint_dir
 
-GOLDEN = (math.sqrt(5) - 1) / 2
-
-
-def _sums(ys: Column, sigma: Column) -> tuple[Column, Column]:
-    gs = F.transform(ys, lambda y, j: rayleigh_g((j + 1).cast("double"), sigma))
-    yg = F.aggregate(F.zip_with(ys, gs, lambda y, g: y.cast("double") * g), F.lit(0.0), lambda a, x: a + x)
-    gg = F.aggregate(gs, F.lit(0.0), lambda a, g: a + g * g)
-    return yg, gg
-
-
-def _score(ys: Column, sigma: Column, b: FitBounds) -> Column:
-    """Squared error less sum(y^2), with k at its best for this sigma."""
-    yg, gg = _sums(ys, sigma)
-    pair = F.struct(yg.alias("yg"), gg.alias("gg"))
-    return F.aggregate(
-        F.array(pair),
-        F.lit(0.0),
-        lambda _, p: _k_of(p["yg"], p["gg"], b) * _k_of(p["yg"], p["gg"], b) * p["gg"]
-        - _k_of(p["yg"], p["gg"], b) * p["yg"] * 2.0,
-    )
-
-
 def _profile_min(rows: DataFrame, keys: Sequence[str], b: FitBounds) -> DataFrame:
     """Per ``keys``, the sigma ``_s`` with the lowest score over rows ``(*keys, _t, _y, _s)``."""
     g = rayleigh_g(F.col("_t"), F.col("_s"))
     sums = rows.groupBy(*keys, "_s").agg(F.sum(F.col("_y") * g).alias("yg"), F.sum(g * g).alias("gg"))
-    k = _k_of(F.col("yg"), F.col("gg"), b)
+    k = best_k(F.col("yg"), F.col("gg"), b)
     scored = sums.select(*keys, F.struct((k * k * F.col("gg") - k * F.col("yg") * 2.0).alias("f"), "_s").alias("_m"))
     return scored.groupBy(*keys).agg(F.min("_m").alias("_m")).select(*keys, "_m.f", "_m._s")
 
@@ -83,7 +61,7 @@ def fit_global(packed: DataFrame, by: Sequence[str] = (), bounds: FitBounds = DE
     scan = points.select("_sid", "_t", "_y", F.posexplode(grid).alias("_pos", "_s"))
     g = rayleigh_g(F.col("_t"), F.col("_s"))
     sums = scan.groupBy("_sid", "_pos", "_s").agg(F.sum(F.col("_y") * g).alias("yg"), F.sum(g * g).alias("gg"))
-    k = _k_of(F.col("yg"), F.col("gg"), b)
+    k = best_k(F.col("yg"), F.col("gg"), b)
     profile = sums.select("_sid", F.struct("_pos", "_s", (k * k * F.col("gg") - k * F.col("yg") * 2.0).alias("f")).alias("p"))
     curves = profile.groupBy("_sid").agg(F.array_sort(F.collect_list("p")).alias("_prof"))
     # Local minima of the scan: compare each point with shifted copies of the
@@ -130,8 +108,8 @@ def fit_global(packed: DataFrame, by: Sequence[str] = (), bounds: FitBounds = DE
         refined.select(*by, "ys", "observed_total", "fit_status", F.col("_best._s").alias("sigma"))
         .checkpoint(eager=True)
     )
-    yg, gg = _sums(ys, F.col("sigma"))
-    with_k = chosen.withColumn("k", _k_of(yg, gg, b))
+    yg, gg = curve_sums(ys, F.col("sigma"))
+    with_k = chosen.withColumn("k", best_k(yg, gg, b))
     gs = F.transform(ys, lambda y, j: rayleigh_g((j + 1).cast("double"), F.col("sigma")))
     with_g = with_k.withColumn("_g", gs)
     sse = F.aggregate(

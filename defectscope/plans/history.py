@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from defectscope.functions.dates import month_index, yyyymm
 from defectscope.operators import star as star_ops
 from defectscope.operators import timeline as tl
-from defectscope.operators.fit import DEFAULT_BOUNDS, FIT_COLUMNS, STATUS_NO_DATA, STATUS_OK, FitBounds, fit_packed
+from defectscope.operators.fit import DEFAULT_BOUNDS, STATUS_NO_DATA, STATUS_OK, FitBounds, fit_packed
 from defectscope.plans import sql
 from defectscope.plans.star import Star, events
 
@@ -194,7 +194,6 @@ OPEN_PROJECT_DEFECT_OUTLOOK_SQL = sql.with_ctes(
 
 
 __all__ = [
-    "FIT_COLUMNS",
     "backtest",
     "cohort_series",
     "forecast_backtest",

@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectscope.functions.rayleigh import sigma_text, total_defects
+from defectscope.functions.dates import relative_month
+from defectscope.functions.rayleigh import rayleigh_g, sigma_text, total_defects
 from defectscope.operators import forecast as fc
 from defectscope.operators import star as star_ops
 from defectscope.operators import timeline as tl
+from defectscope.operators.global_fit import fit_global
 from defectscope.operators.fit import (
     BROAD_CURVE_BOUNDS,
     DEFAULT_BOUNDS,
@@ -26,7 +28,8 @@ from defectscope.operators.fit import (
     STATUS_UNDERDETERMINED,
     WIDE_BOUNDS,
     FitBounds,
-    fit_packed,
+    best_k,
+    curve_sums,
 )
 from defectscope.plans import sql
 from defectscope.plans.star import Star, events, fitted_series, packed_series
@@ -114,8 +117,6 @@ def defect_relative_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     extract = star_ops.closed_defect_events(s.defects, s.projects, s.calendar).where(
         F.col("project_name").isNotNull()
     )
-    from defectscope.functions.dates import relative_month
-
     return extract.join(starts, "project_name").select(
         "project_name", "defect_date", "start_date", relative_month("defect_date", "start_date").alias("rel_month")
     )
@@ -220,15 +221,12 @@ def fit_error_profile(spark: SparkSession, tables_dir: str, bounds: FitBounds =
 
     Shows where the error surface has a second basin or is flat.
     """
-    from defectscope.operators.fit import _k_of, _sums
-    from defectscope.functions.rayleigh import rayleigh_g
-
     packed = packed_series(Star.load(spark, tables_dir)).where(F.col("max_month").isNotNull())
     cands = packed.select(
         "ys", F.explode(bounds.coarse_column()).alias("i")
     ).withColumn("sigma", F.col("i").cast("double") / float(bounds.lattice))
-    yg, gg = _sums(F.col("ys"), F.col("sigma"))
-    with_k = cands.withColumn("k", _k_of(yg, gg, bounds))
+    yg, gg = curve_sums(F.col("ys"), F.col("sigma"))
+    with_k = cands.withColumn("k", best_k(yg, gg, bounds))
     sse = F.aggregate(
         F.transform(
             F.col("ys"),
@@ -467,6 +465,4 @@ DEFECT_FORECAST_BY_PROJECT_SQL = _forecast_sql(_EV, PROJECT)
 
 def rayleigh_fit_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pooled fit as a continuous bounded least-squares minimum."""
-    from defectscope.operators.global_fit import fit_global
-
     return fit_global(packed_series(Star.load(spark, tables_dir)))
