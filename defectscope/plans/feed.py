@@ -48,7 +48,7 @@ def feed_defect_forecast(spark: SparkSession, tables_dir: str, out_dir: str | No
     return fc.forecast_rows(fit_packed(packed, keep=["ys"]))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 FEED_DATE_PARSE_SQL = sql.with_ctes(
     sql.PARSED_FEED_CTE,

@@ -144,7 +144,7 @@ def open_project_defect_outlook(spark: SparkSession, tables_dir: str) -> DataFra
     return open_outlook(Star.load(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 FORECAST_BACKTEST_SQL = sql.with_ctes(
     sql.events_cte(),

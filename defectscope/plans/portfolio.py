@@ -312,7 +312,7 @@ def defect_forecast_by_project(spark: SparkSession, tables_dir: str) -> DataFram
     return forecast_table(Star.load(spark, tables_dir), PROJECT)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 # What each job returns, stated in plain SQL over the source tables.
 
 _EV = sql.events_cte()

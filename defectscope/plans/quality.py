@@ -110,7 +110,7 @@ def star_integrity_report(spark: SparkSession, tables_dir: str, out_dir: str | N
     return write_table(integrity_counts(Star.load(spark, tables_dir)), out, "star_integrity_report")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _LOOKUPS = """pk AS (
   SELECT project_key, count(*) AS p_rows, any_value(status) AS status, any_value(project_name) AS project_name

@@ -67,7 +67,7 @@ def defect_forecast_report(spark: SparkSession, tables_dir: str, out_dir: str |
     return report_job(events(Star.load(spark, tables_dir)), out, bounds)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _H = "((CAST(round(f.sigma * 10000) AS BIGINT) + 50) // 100)"
 DEFECT_FORECAST_REPORT_SQL = sql.with_ctes(

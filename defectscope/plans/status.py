@@ -50,7 +50,7 @@ def defect_forecast_current_status(spark: SparkSession, tables_dir: str) -> Data
     return fc.forecast_rows(fitted_series(star.with_projects(current)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 PROJECT_STATUS_CURRENT_SQL = sql.with_ctes(
     sql.latest_change_cte(), sql.CURRENT_PROJECTS_CTE, select="SELECT * FROM current_projects"
