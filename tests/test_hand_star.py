@@ -76,3 +76,11 @@ def test_relaxed_and_key_starts(spark, hand_star):
     # Key 4 starts on its own in 2023-03, and the nameless key 5 now counts.
     by_key = sorted((r.rel_month, r.observed) for r in P.defect_forecast_key_starts(spark, hand_star).collect())
     assert by_key == [(1, 4), (2, 4), (3, 2)]
+
+
+def test_error_profile_never_beats_the_fit(spark, hand_star):
+    profile = P.fit_error_profile(spark, hand_star).collect()
+    fit = P.rayleigh_fit(spark, hand_star).collect()[0]
+    assert len(profile) == 999
+    assert min(r.sse for r in profile) >= fit.sse - 1e-9
+    assert all(0.1 <= r.k <= 1000 for r in profile)
