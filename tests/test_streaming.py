@@ -140,3 +140,28 @@ def test_status_stream_takes_latest_change_whatever_the_order(spark, scratch):
     assert dim[2] == ("Terminado", None)
     assert spark.read.parquet(f"{out}/project_dimension").count() == len(HAND_PROJECTS)
     assert spark.read.parquet(f"{out}/project_dimension").where(F.col("project_key") == 99).count() == 0
+
+
+def test_segment_stream_equals_batch(spark, scratch):
+    tables = write_star(spark, f"{scratch}/tables", WAVE_1 + WAVE_2, HAND_PROJECTS, HAND_DAYS)
+    _, projects, calendar = read_star(spark, tables)
+    projects = projects.withColumn(
+        "business_unit", F.when(F.col("project_key") == 2, F.lit(None)).otherwise(F.col("business_unit"))
+    )
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    by = ("business_unit",)
+    for wave in (WAVE_1, WAVE_2):
+        spark.createDataFrame(wave, schemas.DEFECTS).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schemas.DEFECTS).parquet(landing)
+        defect_stream.run_forecast_stream(stream, projects, calendar, out, ckpt, by, tables=("series", "fit"))
+    from defectscope.plans.portfolio import forecast_table
+    from defectscope.plans.star import Star
+
+    batch = forecast_table(Star(spark.read.parquet(f"{tables}/defects.parquet"), projects, calendar), by)
+    cols = ["business_unit", "rel_month", "observed", "predicted", "sigma", "k"]
+    def key(r):
+        return tuple("" if v is None else v for v in r)
+
+    got = sorted((tuple(r[c] for c in cols) for r in spark.read.parquet(f"{out}/series").collect()), key=key)
+    assert got == sorted((tuple(r[c] for c in cols) for r in batch.collect()), key=key)
+    assert {r[0] for r in got} == {"Unidad A", None}
