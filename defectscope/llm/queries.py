@@ -7,8 +7,9 @@ Each takes ``(spark, tables_dir)``, where ``tables_dir`` holds the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from defectscope.llm import minhash
+from defectscope.llm import minhash, suffixes
 from defectscope.sources.tables import table_path
 
 
@@ -19,3 +20,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: at least 80% of all pairs of words in a row are shared."""
     return minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2, percent=80)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    cut = suffixes.without_repeats(_table(spark, tables_dir, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
