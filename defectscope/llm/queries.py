@@ -6,10 +6,13 @@ Each takes ``(spark, tables_dir)``, where ``tables_dir`` holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectscope.llm import minhash, suffixes
+from defectscope.llm import minhash, mixing, suffixes, token_blocks
+from defectscope.sinks.tables import run_folder
 from defectscope.sources.tables import table_path
 
 
@@ -26,3 +29,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document without the strings of 400 bytes that occur more than once."""
     cut = suffixes.without_repeats(_table(spark, tables_dir, "documents"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the corpus as token blocks, each document closed by id 2, and describes each document as read back."""
+    path = run_folder(spark, "token-blocks")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_blocks.token_blocks(_table(spark, tables_dir, "documents"), tokenizer, end_id=2).write.parquet(path)
+    return token_blocks.read_token_ids(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2, 3, 1, ..."""
+    return mixing.with_mix(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "_mix.size", "_mix.source_size", "_mix.target", "_mix.taken")
