@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectscope.llm import minhash, mixing, suffixes, token_blocks
+from defectscope.llm import licenses, minhash, mixing, suffixes, token_blocks, toxicity
 from defectscope.sinks.tables import run_folder
 from defectscope.sources.tables import table_path
 
@@ -44,3 +44,26 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2, 3, 1, ..."""
     return mixing.with_mix(_table(spark, tables_dir, "documents")).select(
         "doc_id", "_mix.size", "_mix.source_size", "_mix.target", "_mix.taken")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is of the fifth that no labels are learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model learned from the labelled documents that aren't held out."""
+    return toxicity.fit(toxicity.bounded_examples(docs, labels.where(~held_out(F.col("doc_id"))), "toxic"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, with its toxic passages."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity_model(docs, _table(spark, tables_dir, "labels"))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.text_toxicity(F.col("text"), model).alias("t"))
+    return found.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.passages")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))

@@ -120,6 +120,17 @@ def words(texts: pa.Array, inside: np.ndarray = NOT_WHITE) -> tuple[np.ndarray,
     return substring_hashes(data, starts, ends, FOLDED), first
 
 
+def words_and_stems(texts: pa.Array, inside: np.ndarray, stems: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray]:
+    """As :func:`words`, once for whole words and once for their first bytes, for each length in ``stems``.
+
+    A word no longer than a stem is its own stem.
+    """
+    data, offsets = text_bytes(texts)
+    starts, ends, first = word_spans(data, offsets, inside)
+    cuts = [ends, *(np.minimum(ends, starts + n) for n in stems)]
+    return [substring_hashes(data, starts, cut, FOLDED) for cut in cuts], first
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each ``size`` words in a row within a text, and each text's first shingle's index.
 
