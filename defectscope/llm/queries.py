@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectscope.llm import licenses, minhash, mixing, suffixes, token_blocks, toxicity
+from defectscope.llm import licenses, lines, minhash, mixing, personal_data, suffixes, token_blocks, toxicity
 from defectscope.sinks.tables import run_folder
 from defectscope.sources.tables import table_path
 
@@ -67,3 +67,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in each document."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("fixed", 256).alias("base_sha256"), "spans")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier one has, exactly or but for a word."""
+    return lines.without_repeated_lines(_table(spark, tables_dir, "documents"))
