@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectscope.llm import licenses, lines, minhash, mixing, personal_data, suffixes, token_blocks, toxicity
+from defectscope.llm import decontamination, licenses, lines, minhash, mixing, personal_data, suffixes, token_blocks, toxicity
 from defectscope.sinks.tables import run_folder
 from defectscope.sources.tables import table_path
 
@@ -78,3 +78,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the lines that an earlier one has, exactly or but for a word."""
     return lines.without_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, exactly or edited, with one row for each item."""
+    blocks = decontamination.item_blocks(_table(spark, tables_dir, "benchmark"))
+    docs = _table(spark, tables_dir, "documents")
+    return docs.select("doc_id", F.explode(decontamination.contained_items(docs["text"], blocks)).alias("hit")).select("doc_id", "hit.*")
