@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectscope.llm import decontamination, licenses, lines, minhash, mixing, personal_data, suffixes, token_blocks, toxicity
+from defectscope.llm import caps, decontamination, licenses, lines, minhash, mixing, personal_data, suffixes, token_blocks, toxicity
 from defectscope.sinks.tables import run_folder
 from defectscope.sources.tables import table_path
 
@@ -85,3 +85,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     blocks = decontamination.item_blocks(_table(spark, tables_dir, "benchmark"))
     docs = _table(spark, tables_dir, "documents")
     return docs.select("doc_id", F.explode(decontamination.contained_items(docs["text"], blocks)).alias("hit")).select("doc_id", "hit.*")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return caps.near_vectors(_table(spark, tables_dir, "embeddings"), least=0.95)
