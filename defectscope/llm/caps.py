@@ -2,17 +2,17 @@
 
 A filter is a direction, and a vector passes it if it lies in the cap around
 that direction.  Vectors at a small angle share many caps.  Directions are
-products of ``PARTS`` small random codes, one for each part of the dimensions
-(Becker et al., 2016): millions of directions, of which a vector finds all those
-that it passes from a few tables of partial products.  Vectors that share a
-filter are compared in double precision.
+products of two random codes, one for each half of the dimensions (Becker et
+al., 2016): millions of directions, of which a vector finds all those that it
+passes from its products with a few thousand half directions.  Several random
+rotations even out how many that are.  Vectors that share a filter are compared
+in double precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -22,32 +22,36 @@ from pyspark.sql import functions as F
 from defectscope.llm.components import connected_components
 from defectscope.sinks.tables import ensure_checkpoint_dir
 
-PARTS, CODES = 4, 64
-PASSED = 40  # filters that a vector passes, on average
+ROTATIONS, CODES = 6, 1024
+HEIGHT = 4.0  # of a cap, in standard deviations of a random direction's product with a vector
+MOST_HEIGHT = 0.6  # in few dimensions
 
 
 @cache
-def _codes(size: int) -> list[np.ndarray]:
-    """Random directions for each part of ``size`` dimensions, all of the same length."""
+def _directions(size: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each rotation: its matrix and the codes of the first and the second half of the dimensions."""
     draw = np.random.default_rng(size)
-    codes = [draw.standard_normal((CODES, len(p))) for p in np.array_split(np.arange(size), PARTS)]
-    return [c / np.linalg.norm(c, axis=1, keepdims=True) / np.sqrt(PARTS) if c.size else c for c in codes]
+    out = []
+    for _ in range(ROTATIONS):
+        rotation = np.linalg.qr(draw.standard_normal((size, size)))[0]
+        codes = [draw.standard_normal((CODES, n)) for n in (size - size // 2, size // 2)]
+        out.append((rotation, *(c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-9) / np.sqrt(2) for c in codes)))
+    return out
 
 
 def passed_filters(vectors: np.ndarray) -> list[np.ndarray]:
     """For each unit vector, the numbers of all filters it passes."""
     size = vectors.shape[1]
-    least = NormalDist().inv_cdf(1 - PASSED / CODES**PARTS) / np.sqrt(size)
-    parts = np.array_split(np.arange(size), PARTS)
-    products = [vectors[:, p] @ c.T for p, c in zip(parts, _codes(size), strict=True)]
-    left = (products[0][:, :, None] + products[1][:, None, :]).reshape(len(vectors), -1)
-    right = (products[2][:, :, None] + products[3][:, None, :]).reshape(len(vectors), -1)
-    out = []
-    for a, b in zip(left, right, strict=True):
-        in_a, in_b = np.flatnonzero(a >= least - b.max()), np.flatnonzero(b >= least - a.max())
-        i, j = np.nonzero(a[in_a][:, None] + b[in_b] >= least)
-        out.append(in_a[i] * CODES**2 + in_b[j])
-    return out
+    least = min(HEIGHT / np.sqrt(size), MOST_HEIGHT)
+    out: list[list[np.ndarray]] = [[] for _ in vectors]
+    for turn, (rotation, first, second) in enumerate(_directions(size)):
+        turned = vectors @ rotation
+        cut = size - size // 2
+        for found, a, b in zip(out, turned[:, :cut] @ first.T, turned[:, cut:] @ second.T, strict=True):
+            in_a, in_b = np.flatnonzero(a >= least - b.max()), np.flatnonzero(b >= least - a.max())
+            i, j = np.nonzero(a[in_a][:, None] + b[in_b] >= least)
+            found.append((turn * CODES + in_a[i]) * CODES + in_b[j])
+    return [np.concatenate(found) for found in out]
 
 
 def _filtered(kinds: DataFrame) -> DataFrame:
