@@ -106,7 +106,7 @@ def _variants(lines: DataFrame) -> DataFrame:
                     ["hash", "kind", "a", "b", "first"])
 
     return lines.select("text", "a", "b", "first").mapInArrow(
-        emit, "hash long, kind int, a long, b long, first struct<unnamed:boolean,doc_id:long,place:int>").distinct()
+        emit, "hash long, kind int, a long, b long, first struct<unnamed:boolean,doc_id:long,place:int>")
 
 
 def _verified(pairs: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     asked = firsts.groupBy("row").agg(F.collect_list(F.struct("a", "b", "first")).alias("asked"))
     near = keyed.dropDuplicates(["row"]).join(asked, "row").withColumn("lines", F.split("text", "\n")).select("lines", F.explode("asked").alias("k")).select(
         "k.*", F.col("lines")[F.col("k.first.place")].alias("text")).checkpoint()
-    variants = _variants(near).checkpoint()
+    variants = _variants(near)
     same = F.when(F.col("kind") == 2, 1).otherwise(0)
     earliest = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct("first", "a", "b")))
     groups = variants.groupBy("hash", same.alias("gap")).agg(*(earliest(k).alias(f"k{k}") for k in range(3)), F.count("*").alias("n")).where("n > 1").drop("n")

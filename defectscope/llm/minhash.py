@@ -8,7 +8,7 @@ one contiguous slice of the table.
 
 Documents with equal sets form one class.  Representatives of classes that
 agree in a whole band are compared, never all pairs of a band: each with one
-leader, and after merging what is linked, only those of still different
+leader, the document that shares bands with the most others, and after merging what is linked, only those of still different
 components with each other.  All links between different components that share
 a band are thereby tried, and each is confirmed on the full sets.
 """
@@ -141,8 +141,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"))
     )
     banded = classes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    met = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    members = banded.join(met.select("band"), "band").checkpoint()
+    met = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("met")).where("low <> high").select("band", "met")
+    shared = banded.join(met, "band")
+    # How many documents share a document's bands: in a group of edited copies, the most for the one they are copies of.
+    reach = shared.groupBy("node").agg(F.sum("met").alias("reach"))
+    members = shared.select("band", "node", "n").join(reach, "node").checkpoint()
     wanted = members.select("node").distinct()
     sets = shingle_sets(
         docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "left_semi"), shingle_words
@@ -153,9 +156,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     for turn in range(LEADER_ROUNDS + 1):
         placed = members.join(labels, "node") if turn else members.withColumn("component", F.col("node"))
         if turn < LEADER_ROUNDS:
-            order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
+            order = F.xxhash64("node", F.lit(turn)) if turn else F.struct("reach", "node")
             leaders = placed.groupBy("band").agg(
-                F.min_by(F.struct("node", "n", "component"), order).alias("leader"),
+                F.max_by(F.struct("node", "n", "component"), order).alias("leader"),
                 F.min("component").alias("low"), F.max("component").alias("high"),
             ).where("low <> high").select("band", "leader")
             pairs = placed.join(leaders, "band").where("component <> leader.component").select(

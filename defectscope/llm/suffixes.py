@@ -155,10 +155,10 @@ def without_repeats(docs: DataFrame, length: int = 400, core: int | None = None)
     mixed = met.where("low <> high")
     kinds = mixed.groupBy("core", "run").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")
-    ).checkpoint()
+    )
     asked = kinds.select("one.*", (F.col("n") == 1).alias("once")).groupBy("row").agg(
         F.collect_list(F.struct("first", "last", "once")).alias("runs"))
-    windows = _windows(keyed.join(asked, "row"), length).checkpoint()
+    windows = _windows(keyed.join(asked, "row"), length)
     repeated = windows.groupBy("window").count().where("count > 1").select("window")
     single = windows.where("once").join(repeated, "window").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     whole = met.where("low = high").select("row", "first", "last").unionByName(
