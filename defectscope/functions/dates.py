@@ -8,6 +8,8 @@ later.  Spark's ``months_between`` (fractional) and ``timestampdiff(MONTH)``
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,3 +72,8 @@ def coerce_event_dates(df, column: str = "defect_date", invalid: str = "raise"):
         parsed.isNull(), F.raise_error(F.concat(F.lit(f"unusable {column}: "), F.coalesce(source.cast("string"), F.lit("null"))))
     ).otherwise(parsed)
     return df.withColumn(column, checked.cast("date"))
+
+
+def moment(at: dt.datetime) -> Column:
+    """A timestamp without time zone, the same whatever zone the session or Python is in."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from defectscope.functions.dates import moment
 from defectscope.operators.star import DEFAULT_BROADCAST_ROWS, closed_status, sized_broadcast
 
 
@@ -25,7 +26,7 @@ def latest_changes(log: DataFrame, as_of: dt.datetime | None = None) -> DataFram
     """
     rows = log.where(F.col("project_key").isNotNull())
     if as_of is not None:
-        rows = rows.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        rows = rows.where(F.col("changed_at") <= moment(as_of))
     last = rows.groupBy("project_key").agg(
         F.max(F.struct("changed_at", "change_id", "to_status")).alias("_last")
     )

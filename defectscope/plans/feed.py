@@ -10,7 +10,7 @@ from defectscope.operators.fit import fit_packed
 from defectscope.plans import sql
 from defectscope.plans.portfolio import _forecast_sql
 from defectscope.plans.star import packed_from_events
-from defectscope.sinks.tables import run_folder, write_table
+from defectscope.sinks.tables import job_folder, write_table
 from defectscope.sources.tables import read_table
 
 
@@ -25,13 +25,13 @@ def feed_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_defect_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed into clean events; write the events table and return it."""
-    out = out_dir or run_folder(spark, "feed_defect_events")
+    out = out_dir or job_folder(spark, "feed_defect_events")
     return write_table(feed_ops.accepted(_parsed(spark, tables_dir)), out, "feed_events")
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines rejected at load, with a reason; write the table and return it."""
-    out = out_dir or run_folder(spark, "feed_quarantine")
+    out = out_dir or job_folder(spark, "feed_quarantine")
     return write_table(feed_ops.rejected(_parsed(spark, tables_dir)), out, "feed_quarantine")
 
 
@@ -42,7 +42,7 @@ def feed_defect_forecast(spark: SparkSession, tables_dir: str, out_dir: str | No
     compared as stored, and a re-delivered line counts again.
     """
     parsed = _parsed(spark, tables_dir)
-    out = out_dir or run_folder(spark, "feed_defect_forecast")
+    out = out_dir or job_folder(spark, "feed_defect_forecast")
     write_table(feed_ops.rejected(parsed), out, "feed_quarantine")
     packed = packed_from_events(feed_ops.feed_events(feed_ops.accepted(parsed)))
     return fc.forecast_rows(fit_packed(packed, keep=["ys"]))

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectscope.functions.dates import month_index, yyyymm
+from defectscope.functions.dates import moment, month_index, yyyymm
 from defectscope.operators import star as star_ops
 from defectscope.operators import timeline as tl
 from defectscope.operators.fit import DEFAULT_BOUNDS, STATUS_NO_DATA, STATUS_OK, FitBounds, fit_packed
@@ -83,7 +83,7 @@ def restatements(star: Star, cutoff: dt.datetime = DEFAULT_RESTATEMENT_CUTOFF,
     cal, _ = star_ops.sized_broadcast(
         star.calendar.select("date_key", F.col("day_date").alias("defect_date")), broadcast_rows
     )
-    early = F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    early = F.col("loaded_at") <= moment(cutoff)
     facts = star.defects.select("project_key", "date_key", early.alias("_early"))
     joined = facts.join(cal, "date_key").join(proj, "project_key").where(F.col("project_name").isNotNull())
     starts = joined.groupBy("project_name").agg(

@@ -33,6 +33,7 @@ from defectscope.operators.fit import (
 )
 from defectscope.plans import sql
 from defectscope.plans.star import Star, events, fitted_series, packed_series
+from defectscope.sinks.tables import job_folder, write_table
 from defectscope.sources.tables import read_table
 
 SEGMENT = ("business_unit",)
@@ -272,9 +273,10 @@ def chart_table(fitted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return fc.chart_rows(series, fc.forecast_curve(fitted, by), by)
 
 
-def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The chart as data: observed monthly bars and the predicted curve."""
-    return chart_table(fitted_series(Star.load(spark, tables_dir)))
+def chart_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The chart as data, written as the table ``chart``: observed monthly bars and the predicted curve."""
+    chart = chart_table(fitted_series(Star.load(spark, tables_dir)))
+    return write_table(chart, out_dir or job_folder(spark, "chart_series"), "chart")
 
 
 def chart_series_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from defectscope.operators.fit import DEFAULT_BOUNDS, FitBounds, fit_packed
 from defectscope.plans import sql
 from defectscope.plans.portfolio import summary_columns
 from defectscope.plans.star import Star, events, packed_from_events
-from defectscope.sinks.tables import run_folder, write_table
+from defectscope.sinks.tables import job_folder, write_table
 
 REPORT_COLUMNS = (
     "n_loaded",
@@ -63,7 +63,7 @@ def report_job(events_df: DataFrame, out_dir: str, bounds: FitBounds = DEFAULT_B
 def defect_forecast_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            bounds: FitBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Run the report job on the star tables in ``tables_dir``."""
-    out = out_dir or run_folder(spark, "defect_forecast_report")
+    out = out_dir or job_folder(spark, "defect_forecast_report")
     return report_job(events(Star.load(spark, tables_dir)), out, bounds)
 
 

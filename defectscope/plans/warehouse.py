@@ -9,7 +9,7 @@ from defectscope.functions.dates import coerce_event_dates
 from defectscope.operators import forecast as fc
 from defectscope.plans.report import report_job
 from defectscope.plans.star import Star, fitted_series
-from defectscope.sinks.tables import run_folder, write_table
+from defectscope.sinks.tables import job_folder, write_table
 from defectscope.sources.warehouse import Warehouse, warehouse_extract, warehouse_star
 
 
@@ -23,7 +23,7 @@ def warehouse_defect_forecast(spark: SparkSession, w: Warehouse, out_dir: str |
     # The database may return the day as a timestamp or text: coerce it, failing on unusable dates.
     extract = coerce_event_dates(warehouse_extract(spark, w), "defect_date")
     events = extract.withColumn("n", F.lit(1).cast("long"))
-    return report_job(events, out_dir or run_folder(spark, "warehouse_defect_forecast"))
+    return report_job(events, out_dir or job_folder(spark, "warehouse_defect_forecast"))
 
 
 def warehouse_defect_forecast_by_segment(spark: SparkSession, w: Warehouse, out_dir: str | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def warehouse_defect_forecast_by_segment(spark: SparkSession, w: Warehouse, out_
     star = Star(*warehouse_star(spark, w))
     by = ["business_unit"]
     fitted = fitted_series(star, by)
-    out = out_dir or run_folder(spark, "warehouse_defect_forecast_by_segment")
+    out = out_dir or job_folder(spark, "warehouse_defect_forecast_by_segment")
     staged = write_table(fitted, out, "fitted_series")
     write_table(staged.drop("ys"), out, "fit")
     return write_table(fc.forecast_rows(staged, by), out, "series")

@@ -1,5 +1,5 @@
 """Writing result tables."""
 
-from defectscope.sinks.tables import output_root, write_table
+from defectscope.sinks.tables import job_folder, write_table
 
-__all__ = ["output_root", "write_table"]
+__all__ = ["job_folder", "write_table"]

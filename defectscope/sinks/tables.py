@@ -1,9 +1,11 @@
 """Result tables under fixed names.
 
 Jobs write each output to ``{out_dir}/{name}`` and replace the previous
-version on rerun.  The folder for outputs and streaming checkpoints defaults
-to the session's checkpoint directory (``spark.checkpoint.dir``), which on a
-cluster names shared storage that every executor can reach.
+version on rerun.  Without a given folder, a job's outputs are in a folder of
+its name under ``spark.defectscope.output.dir``, or under ``defectscope`` in the
+session's warehouse if that isn't set.  Intermediate data and streaming
+checkpoints go to ``spark.checkpoint.dir``.  On a cluster both must be storage
+that every executor can reach.
 """
 
 from __future__ import annotations
@@ -17,25 +19,27 @@ from pyspark.sql import DataFrame, SparkSession
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    it is; only a session without one (a local run) gets a fresh temporary
-    folder.
+    A local session without one gets a fresh temporary folder.  On a cluster
+    that would be a different disk for every executor, so there it is an error.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="defectscope-"))
-        current = spark.sparkContext.getCheckpointDir()
-    return current.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = context.getConf().get("spark.checkpoint.dir")
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="defectscope-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
-def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables when no folder is given."""
-    return ensure_checkpoint_dir(spark)
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder of ``job``'s outputs, the same on every run."""
+    root = spark.conf.get("spark.defectscope.output.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/defectscope"
+    return f"{root.rstrip('/')}/{job}"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the output root."""
-    return f"{output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    """A new folder for the intermediate data of one run of ``job``."""
+    return f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, out_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:

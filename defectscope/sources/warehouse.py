@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from defectscope import schemas
 
-EXTRACT_QUERY = """SELECT p.project_key, p.project_name, p.business_unit, p.methodology, c.day_date AS defect_date
+EXTRACT_QUERY = """SELECT d.date_key, p.project_key, p.project_name, p.business_unit, p.methodology, c.day_date AS defect_date
 FROM {defects} d
 JOIN {projects} p ON d.project_key = p.project_key
 JOIN {calendar} c ON d.date_key = c.date_key
@@ -88,5 +88,5 @@ def warehouse_extract(spark: SparkSession, w: Warehouse) -> DataFrame:
     one row per joined defect.
     """
     subquery = f"({extract_query(w)}) extract"
-    preds = date_key_predicates(w.first_year, w.last_year, "CAST(EXTRACT(YEAR FROM defect_date) * 10000 AS BIGINT)")
-    return spark.read.jdbc(w.url, subquery, predicates=preds, properties=_props(w))
+    preds = date_key_predicates(w.first_year, w.last_year)
+    return spark.read.jdbc(w.url, subquery, predicates=preds, properties=_props(w)).drop("date_key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from defectscope import schemas
@@ -55,6 +56,36 @@ def test_incremental_resumes_and_matches_batch(spark, scratch):
     assert _rows(spark.read.parquet(f"{out}/series"), cols) == _rows(P.defect_forecast(spark, tables), cols)
 
 
+def test_incremental_reads_open_period_again_and_refreshes(spark, scratch):
+    cols = ["rel_month", "observed"]
+    out = f"{scratch}/incremental"
+
+    def run(rows, tables):
+        tables = write_star(spark, f"{scratch}/{tables}", rows, HAND_PROJECTS, HAND_DAYS)
+        incremental.run_incremental(spark, *read_star(spark, tables), out, batch_months=12)
+        return _rows(spark.read.parquet(f"{out}/series"), cols)
+
+    assert run([], "none") == []
+    assert run(WAVE_1, "first") == [(1, 2), (2, 3)]
+    # The second wave is loaded later in the same year.
+    assert run(WAVE_1 + WAVE_2, "both") == _rows(P.defect_forecast(spark, f"{scratch}/both"), cols)
+
+
+def test_incremental_stopped_before_refresh(spark, scratch, monkeypatch):
+    tables = write_star(spark, f"{scratch}/tables", WAVE_1, HAND_PROJECTS, HAND_DAYS)
+    star, out = read_star(spark, tables), f"{scratch}/incremental"
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "refresh_tables", stop)
+        with pytest.raises(RuntimeError):
+            incremental.run_incremental(spark, *star, out)
+    assert incremental.run_incremental(spark, *star, out) == 0
+    assert _rows(spark.read.parquet(f"{out}/series"), ["rel_month", "observed"]) == [(1, 2), (2, 3)]
+
+
 def test_defect_stream_survives_restart(spark, scratch):
     tables = write_star(spark, f"{scratch}/tables", WAVE_1 + WAVE_2, HAND_PROJECTS, HAND_DAYS)
     _, projects, calendar = read_star(spark, tables)

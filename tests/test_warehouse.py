@@ -22,4 +22,5 @@ def test_predicates_are_disjoint_and_complete():
 def test_extract_query_keeps_exact_closed_statuses():
     q = extract_query(Warehouse("jdbc:none"))
     assert "p.status IN ('Completado', 'Terminado')" in q
+    assert "SELECT d.date_key" in q and "EXTRACT" not in q
     assert "JOIN projects p" in q and "JOIN calendar_days c" in q
