@@ -29,7 +29,7 @@ from defectscope.sinks.tables import ensure_checkpoint_dir
 
 PLACES = 1 << 20
 BANDS, BAND_ROWS = 40, 6  # misses a pair of similarity 0.8 with probability 6e-6
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 3  # the first with the same leader for all bands, then with a random one for each
 
 
 @cache
@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     for turn in range(LEADER_ROUNDS + 1):
         placed = members.join(labels, "node") if turn else members.withColumn("component", F.col("node"))
         if turn < LEADER_ROUNDS:
-            order = F.xxhash64("node", F.lit(turn)) if turn else F.struct("reach", "node")
+            order = F.xxhash64("node", "band", F.lit(turn)) if turn else F.struct("reach", "node")
             leaders = placed.groupBy("band").agg(
                 F.max_by(F.struct("node", "n", "component"), order).alias("leader"),
                 F.min("component").alias("low"), F.max("component").alias("high"),
