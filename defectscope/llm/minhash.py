@@ -7,10 +7,13 @@ Signature coordinate ``k`` is the smallest value after shifting the table by
 one contiguous slice of the table.
 
 Documents with equal sets form one class.  Representatives of classes that
-agree in a whole band are compared, never all pairs of a band: each with one
-leader, the document that shares bands with the most others, and after merging what is linked, only those of still different
-components with each other.  All links between different components that share
-a band are thereby tried, and each is confirmed on the full sets.
+agree in a whole band are compared: each with a few leaders of its bands, the
+first being the document that shares bands with the most others.  What is then
+linked is merged.  Pairs that are still in different components are tried
+directly in small bands; in large ones, :func:`differing_alike` first finds
+those that differ from the leader in the same shingles, as any further link
+must.  All links between different components that share a band are thereby
+tried, and each is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from defectscope.sinks.tables import ensure_checkpoint_dir
 
 PLACES = 1 << 20
 BANDS, BAND_ROWS = 40, 6  # misses a pair of similarity 0.8 with probability 6e-6
+SMALL_BAND = 32  # documents that are compared pair by pair
 LEADER_ROUNDS = 3  # the first with the same leader for all bands, then with a random one for each
 
 
@@ -121,6 +125,52 @@ def _could_match(percent: int) -> F.Column:
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
+def differing_alike(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components of a group that may be as similar as asked.
+
+    ``groups`` has ``leader``, ``node`` and ``component``; ``sets`` holds the
+    items of all of them.  Of two similar sets that aren't both similar to the
+    leader, let x be one that isn't.  Writing M for the leader's items that a
+    set lacks and E for those it adds, the similarity is reached when
+    ``(100 + percent) * (|Mx & My| + |Ex & Ey|) >= excess(x) + cost(y)`` with
+    ``cost = 100 |M| + percent |E|`` and ``excess = cost - (100 - percent) |leader| > 0``.
+    So they share an added item, or else so many lacking ones that some are
+    among any few of y's.  Of y's items those that the fewest x have are looked up.
+    """
+    both = 100 + percent
+    items = (
+        groups.join(sets, "node").join(sets.select(F.col("node").alias("leader"), F.col("items").alias("led")), "leader")
+        .select("leader", "node", "component", F.size("led").alias("n_led"),
+                F.array_except("led", "items").alias("lacks"), F.array_except("items", "led").alias("adds"))
+        .select("leader", "node", "component", F.size("lacks").alias("m"), F.size("adds").alias("e"), "n_led",
+                F.explode(F.concat(
+                    F.transform("lacks", lambda i: F.struct(F.lit(False).alias("added"), i.alias("item"))),
+                    F.transform("adds", lambda i: F.struct(F.lit(True).alias("added"), i.alias("item"))))).alias("d"))
+        .withColumn("cost", 100 * F.col("m") + percent * F.col("e"))
+        .withColumn("excess", F.col("cost") - (100 - percent) * F.col("n_led"))
+        .select("leader", "d.added", "d.item", "node", "component", "m", "e", "cost", "excess")
+        .checkpoint()
+    )
+    key = ["leader", "added", "item"]
+    far = items.where("excess > 0").select(
+        *key, F.col("node").alias("other"), F.col("component").alias("component_x"),
+        F.col("m").alias("m_x"), F.col("e").alias("e_x"), F.col("excess").alias("excess_x"))
+    needed = F.when(F.col("added"), F.greatest(F.lit(1), F.ceil((1 + percent * (F.col("e") - F.col("m"))) / both)))
+    needed = needed.otherwise(F.ceil((1 + F.col("cost")) / both))
+    rank = F.row_number().over(Window.partitionBy("leader", "node", "added").orderBy("n_far", "item"))
+    looked_up = (
+        items.join(far.groupBy(key).agg(F.count("*").alias("n_far")), key, "left").fillna(0, ["n_far"])
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= F.when(F.col("added"), F.col("e")).otherwise(F.col("m")) - needed + 1)
+        .where("n_far > 0")
+    )
+    most = F.least("m", "m_x") + F.when(F.col("added"), F.least("e", "e_x")).otherwise(0)
+    return (
+        looked_up.join(far, key).where((F.col("component") != F.col("component_x")) & (both * most >= F.col("excess_x") + F.col("cost")))
+        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -164,17 +214,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             pairs = placed.join(leaders, "band").where("component <> leader.component").select(
                 "node", "n", F.col("leader.node").alias("other"), F.col("leader.n").alias("n_b"))
         else:
-            counts = placed.groupBy("band", "component").count()
-            main = counts.groupBy("band").agg(
-                F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components")
-            ).where("components > 1").select("band", "main")
-            split = placed.join(main, "band")
-            aside = split.where("component <> main").select(
-                "band", F.col("node").alias("other"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-            pairs = split.join(aside, "band").where(
-                "component <> component_b and (component = main or node < other)").select("node", "n", "other", "n_b")
+            bands = placed.groupBy("band").agg(
+                F.max_by("node", F.struct("reach", "node")).alias("leader"), F.count("*").alias("size"),
+                F.min("component").alias("low"), F.max("component").alias("high"),
+            ).where("low <> high").select("band", "leader", "size")
+            split = placed.join(bands, "band").checkpoint()
+            small = split.where(F.col("size") <= SMALL_BAND)
+            others = small.select("band", F.col("node").alias("other"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
+            pairs = small.join(others, "band").where("component <> component_b and node < other").select("node", "n", "other", "n_b")
         pairs = pairs.withColumnRenamed("n", "n_a").where(_could_match(percent)).select(
             F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        if turn == LEADER_ROUNDS:
+            groups = split.where(F.col("size") > SMALL_BAND).select("leader", "node", "component").distinct()
+            pairs = pairs.unionByName(differing_alike(groups, sets, percent)).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()

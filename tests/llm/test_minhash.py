@@ -75,6 +75,30 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.doc_id: r.component_id for r in found} == all_pairs(rows, 2, 80)
 
 
+def test_group_with_copies_far_from_its_centre(spark):
+    """Made-up copies with words replaced, dropped or appended, many beyond the threshold to the original."""
+    draw = random.Random(9)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(260):
+        text = list(base)
+        for _ in range(draw.randrange(14)):
+            text[draw.randrange(len(text))] = f"z{draw.randrange(3000)}"
+        if i % 4 == 1:
+            at, size = draw.randrange(60), draw.randrange(30)
+            del text[at : at + size]
+        if i % 4 == 2:
+            text += [f"tail{j}" for j in range(draw.randrange(35))]
+        rows.append((i, " ".join(text)))
+        if i % 5 == 0:
+            text[draw.randrange(len(text))] = "changed"
+            rows.append((1000 + i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (80, 90):
+        found = near_duplicates(docs, 2, percent).collect()
+        assert {r.doc_id: r.component_id for r in found} == all_pairs(rows, 2, percent)
+
+
 def test_odd_ids_and_empty_table(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "a b c d"), (3, "q r s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
