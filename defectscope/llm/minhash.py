@@ -9,7 +9,7 @@ one contiguous slice of the table.
 Documents with equal sets form one class.  Representatives of classes that
 agree in a whole band are compared: each with a few leaders of its bands, the
 first being the document that shares bands with the most others.  What is then
-linked is merged.  Pairs that are still in different components are tried
+linked is merged.  Pairs that are still apart are tried
 directly in small bands; in large ones, :func:`differing_alike` first finds
 those that differ from the leader in the same shingles, as any further link
 must.  All links between different components that share a band are thereby
@@ -33,7 +33,7 @@ from defectscope.sinks.tables import ensure_checkpoint_dir
 PLACES = 1 << 20
 BANDS, BAND_ROWS = 40, 6  # misses a pair of similarity 0.8 with probability 6e-6
 SMALL_BAND = 32  # documents that are compared pair by pair
-LEADER_ROUNDS = 3  # the first with the same leader for all bands, then with a random one for each
+LEADER_ROUNDS = 2  # the first with the same leader for all bands, then with a random one for each
 
 
 @cache
@@ -120,6 +120,19 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``node``, ``component``) after each component joins the one with most links among those it is linked to.
+
+    Nodes of equal labels are connected; those of different ones may be, too.
+    """
+    met = links.join(labels.toDF("a", "c"), "a").join(labels.toDF("b", "d"), "b")
+    ways = [F.struct(F.col(x).alias("component"), F.col(y).alias("other")) for x in "cd" for y in "cd"]
+    met = met.select(F.inline(F.array(*ways))).distinct()
+    degrees = met.groupBy(F.col("component").alias("other")).count()
+    best = met.join(degrees, "other").groupBy("component").agg(F.max_by("other", F.struct("count", "other")).alias("best"))
+    return labels.join(best, "component", "left").select("node", F.coalesce("best", "component").alias("component"))
+
+
 def _could_match(percent: int) -> F.Column:
     """Sets of too different sizes can't be as similar as asked."""
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
@@ -233,9 +246,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         found = confirmed(pairs, sets, percent).checkpoint()
         links = found if links is None else links.unionByName(found)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        if turn == 0 or not found.isEmpty():
-            reached = connected_components(links)
-            labels = wanted.join(reached, "node", "left").select("node", F.coalesce("component", "node").alias("component")).checkpoint()
+        if turn < LEADER_ROUNDS:
+            labels = merged(labels, found).checkpoint()
+    labels = connected_components(links)
     # Rows of one doc_id may be of different classes; they are one node.
     own = classes.select("set_a", "set_b", "n_shingles", "node").join(labels, "node", "left")
     own = own.select("set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("found"))
