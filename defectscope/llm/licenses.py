@@ -3,7 +3,8 @@
 Two things are looked for: fixed phrases, word for word, and notices that
 resemble a template.  The latter is an exact set-similarity join of all text
 blocks (sentences and lines) with the templates: a block matches if it holds
-at least the share ``CONTAINED`` of a template's words.
+at least the share ``CONTAINED`` of a template's words, among them those that
+name the licence.
 
 Words are ordered by their frequency in the corpus, rarest first.  A block that
 holds enough of a template must hold one of its first few words (prefix
@@ -27,17 +28,18 @@ CONTAINED = 0.8
 #: Phrases that mark a licence by themselves, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Label and wording of common notices.
+#: Label and wording of common notices, and the words in it without which it would be another licence's.
 TEMPLATES = (
-    ("apache", "licensed under the apache license version 2 0"),
-    ("apache", "you may not use this file except in compliance with the license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by", "licensed under a creative commons attribution license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "released under the mit license"),
-    ("mpl", "subject to the terms of the mozilla public license"),
+    ("apache", "licensed under the apache license version 2 0", "apache"),
+    ("apache", "you may not use this file except in compliance with the license", ""),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ""),
+    ("cc-by", "licensed under a creative commons attribution license", "creative commons attribution"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "general public"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu gpl", "gpl"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ""),
+    ("mit", "released under the mit license", "mit"),
+    ("mpl", "subject to the terms of the mozilla public license", "mozilla"),
 )
 
 
@@ -73,14 +75,14 @@ def phrase_columns(spaced: Column) -> dict[str, Column]:
     }
 
 
-def template_matches(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, contained: float = CONTAINED) -> DataFrame:
+def template_matches(docs: DataFrame, templates: tuple[tuple[str, str, str], ...] = TEMPLATES, contained: float = CONTAINED) -> DataFrame:
     """Every block that matches a template: ``row`` (a hash of doc_id and text), ``block``, ``label`` and ``overlap``.
 
     ``overlap`` is the share of the template's distinct words in the block.
     """
     spaced = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text", spaced_words(F.col("text")).alias("spaced"))
-    sets = [(label, sorted(set(wording.split()))) for label, wording in templates]
-    known = sorted({w for _, words in sets for w in words})
+    sets = [(label, sorted(set(wording.split())), naming.split()) for label, wording, naming in templates]
+    known = sorted({w for _, words, _ in sets for w in words})
     # The templates' words are few, so their counts are too.
     counts = {r.word: r["count"] for r in spaced.select(
         F.explode(F.regexp_extract_all("spaced", F.lit(f" ({'|'.join(known)}) "), F.lit(1))).alias("word")
@@ -88,25 +90,25 @@ def template_matches(docs: DataFrame, templates: tuple[tuple[str, str], ...] = T
     order = sorted(known, key=lambda w: (counts.get(w, 0), w))
     rank = {w: i for i, w in enumerate(order)}
     rows = []
-    for number, (label, words) in enumerate(sets):
+    for label, words, naming in sets:
         words = sorted(words, key=rank.get)
         needed = ceil(contained * len(words) - 1e-9)
-        rows += [(number, label, w, i, needed, words) for i, w in enumerate(words[: len(words) - needed + 1])]
+        rows += [(label, w, i, needed, words, naming) for i, w in enumerate(words[: len(words) - needed + 1])]
     prefixes = docs.sparkSession.createDataFrame(
-        rows, "template int, label string, word string, place int, needed int, words array<string>")
-    rare = sorted({r[2] for r in rows})
+        rows, "label string, word string, place int, needed int, words array<string>, naming array<string>")
+    rare = sorted({r[1] for r in rows})
     shared = F.array_intersect(F.array(*map(F.lit, order)), F.split(F.trim(spaced_words(F.col("block"))), " +"))
     blocks = (
         spaced.where(F.col("spaced").rlike(f" ({'|'.join(rare)}) "))
         .select("row", F.explode(F.split("text", BLOCK_END)).alias("block"))
-        .select("row", "block", shared.alias("held")).where(F.size("held") >= min(r[4] for r in rows))
+        .select("row", "block", shared.alias("held")).where(F.size("held") >= min(r[3] for r in rows))
     )
     left = F.least(F.size("held") - F.col("at"), F.size("words") - F.col("place"))
     overlap = F.size(F.array_intersect("held", "words"))
     return (
         blocks.select("row", "block", "held", F.posexplode("held").alias("at", "word"))
         .join(F.broadcast(prefixes), "word").where((F.size("held") >= F.col("needed")) & (left >= F.col("needed")))
-        .where(overlap >= F.col("needed"))
+        .where((overlap >= F.col("needed")) & (F.size(F.array_except("naming", "held")) == 0))
         .select("row", "block", "label", (overlap / F.size("words")).alias("overlap"))
     )
 

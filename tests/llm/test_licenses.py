@@ -18,9 +18,9 @@ def brute(text):
     base = {label for _, label in places}
     labels, score = set(base), float(bool(base))
     for block in re.split(licenses.BLOCK_END, text or ""):
-        for label, wording in licenses.TEMPLATES:
+        for label, wording, naming in licenses.TEMPLATES:
             share = len(set(words(block)) & set(wording.split())) / len(set(wording.split()))
-            if share >= licenses.CONTAINED:
+            if share >= licenses.CONTAINED and set(naming.split()) <= set(words(block)):
                 labels.add(label)
                 score = max(score, share)
     starts = [i for i, _ in places]
@@ -33,7 +33,7 @@ def test_equals_search_of_all_blocks(spark):
     texts = [None, "", "..", "cc by cc by cc by", "All rights reserved. all rights reserved", "İ Kcc by", "x " * 50000 + "cc by"]
     for _ in range(200):
         parts = draw.choices(fillers, k=draw.randrange(12))
-        _, wording = draw.choice(licenses.TEMPLATES)
+        _, wording, _ = draw.choice(licenses.TEMPLATES)
         kept = [w for w in wording.split() if draw.random() < 0.9]
         texts.append(" ".join([*parts, draw.choice([".", "\n", ""]), *kept, *draw.choices(fillers, k=draw.randrange(6))]))
     rows = [(i, t, "x", 1) for i, t in enumerate(texts)] + [(3, texts[3], "x", 1), (None, "released under the MIT license", "x", 1)]
@@ -41,3 +41,16 @@ def test_equals_search_of_all_blocks(spark):
     found = sorted((r.doc_id is None, r.doc_id or 0, *r[1:7], round(r.score, 9)) for r in licenses.scan_licenses(docs).collect())
     assert found == sorted((i is None, i or 0, *brute(t)) for i, t, *_ in rows)
     assert licenses.scan_licenses(docs.limit(0)).collect() == []
+
+
+def labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.labels for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_notices_that_name_another_licence(spark):
+    found = labels(spark, [
+        "Licensed under CC BY 4.0", "Released under the BSD License", "Licensed under the GNU General Public License, version 2.0",
+        "You can redistribute it and/or modify it under the terms of the Apache License", "Licensed under CC BY-NC 3.0",
+        "Released under MIT license", "You can redistribute it and/or modify it under the terms of the GNU GPL"])
+    assert found == ["cc-by", "", "gpl", "", "cc-by,cc-by-nc", "mit", "gpl"]
