@@ -2,9 +2,12 @@
 
 Two things are looked for: fixed phrases, word for word, and notices that
 resemble a template.  The latter is an exact set-similarity join of all text
-blocks (sentences and lines) with the templates: a block matches if it holds
-at least the share ``CONTAINED`` of a template's words, among them those that
-name the licence.
+blocks with the templates: a block matches if it holds at least the share
+``CONTAINED`` of a template's words, among them those that name the licence.
+
+Blocks are sentences, which may run over single line breaks since notices are
+wrapped.  Lists and code have such blocks of any length, so the words must stand
+in one line or close together, within ``SPREAD`` times the template's length.
 
 Words are ordered by their frequency in the corpus, rarest first.  A block that
 holds enough of a template must hold one of its first few words (prefix
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # words are digits, ASCII letters and non-ASCII characters
-BLOCK_END = r"\n|(?<=[.!?;])\s"
+BLOCK_END = r"\n[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]*+\n|(?<=[.!?;])\s"  # a line without words, or a sentence's end
 CONTAINED = 0.8
+SPREAD = 2
 
 #: Phrases that mark a licence by themselves, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -75,14 +79,34 @@ def phrase_columns(spaced: Column) -> dict[str, Column]:
     }
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.trim(spaced_words(text)), " +")
+
+
+def _most_held(block: Column, words: Column, naming: Column, spread: Column) -> Column:
+    """How many of ``words`` stand in one line of the block or within ``spread`` words; 0 where one of ``naming`` is missing."""
+
+    def held(part: Column) -> Column:
+        return F.when(F.size(F.array_except(naming, part)) == 0, F.size(F.array_intersect(words, part))).otherwise(0)
+
+    def close_together(all_words: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(all_words)), lambda i: F.array_contains(words, all_words[i - 1]))
+        return F.array_max(F.transform(starts, lambda i: held(F.slice(all_words, i, spread))))
+
+    in_lines = F.array_max(F.transform(F.split(block, "\n"), lambda line: held(_words(line))))
+    # The array of one element makes Spark split the block once, not for each start.
+    wrapped = F.transform(F.array(_words(block)), close_together)[0]
+    return F.when(block.contains("\n"), F.greatest(in_lines, wrapped)).otherwise(in_lines)
+
+
 def template_matches(docs: DataFrame, templates: tuple[tuple[str, str, str], ...] = TEMPLATES, contained: float = CONTAINED) -> DataFrame:
     """Every block that matches a template: ``row`` (a hash of doc_id and text), ``block``, ``label`` and ``overlap``.
 
-    ``overlap`` is the share of the template's distinct words in the block.
+    ``overlap`` is the share of the template's distinct words that the block holds in one line or close together.
     """
     spaced = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text", spaced_words(F.col("text")).alias("spaced"))
-    sets = [(label, sorted(set(wording.split())), naming.split()) for label, wording, naming in templates]
-    known = sorted({w for _, words, _ in sets for w in words})
+    sets = [(label, sorted(set(wording.split())), naming.split(), SPREAD * len(wording.split())) for label, wording, naming in templates]
+    known = sorted({w for _, words, *_ in sets for w in words})
     # The templates' words are few, so their counts are too.
     counts = {r.word: r["count"] for r in spaced.select(
         F.explode(F.regexp_extract_all("spaced", F.lit(f" ({'|'.join(known)}) "), F.lit(1))).alias("word")
@@ -90,26 +114,28 @@ def template_matches(docs: DataFrame, templates: tuple[tuple[str, str, str], ...
     order = sorted(known, key=lambda w: (counts.get(w, 0), w))
     rank = {w: i for i, w in enumerate(order)}
     rows = []
-    for label, words, naming in sets:
+    for label, words, naming, spread in sets:
         words = sorted(words, key=rank.get)
         needed = ceil(contained * len(words) - 1e-9)
-        rows += [(label, w, i, needed, words, naming) for i, w in enumerate(words[: len(words) - needed + 1])]
+        rows += [(label, w, i, needed, words, naming, spread) for i, w in enumerate(words[: len(words) - needed + 1])]
     prefixes = docs.sparkSession.createDataFrame(
-        rows, "label string, word string, place int, needed int, words array<string>, naming array<string>")
+        rows, "label string, word string, place int, needed int, words array<string>, naming array<string>, spread int")
     rare = sorted({r[1] for r in rows})
-    shared = F.array_intersect(F.array(*map(F.lit, order)), F.split(F.trim(spaced_words(F.col("block"))), " +"))
+    shared = F.array_intersect(F.array(*map(F.lit, order)), _words(F.col("block")))
     blocks = (
         spaced.where(F.col("spaced").rlike(f" ({'|'.join(rare)}) "))
         .select("row", F.explode(F.split("text", BLOCK_END)).alias("block"))
         .select("row", "block", shared.alias("held")).where(F.size("held") >= min(r[3] for r in rows))
     )
     left = F.least(F.size("held") - F.col("at"), F.size("words") - F.col("place"))
-    overlap = F.size(F.array_intersect("held", "words"))
+    common = F.array_intersect("words", "held")
+    most = _most_held(F.col("block"), F.col("words"), F.col("naming"), F.col("spread"))
     return (
         blocks.select("row", "block", "held", F.posexplode("held").alias("at", "word"))
         .join(F.broadcast(prefixes), "word").where((F.size("held") >= F.col("needed")) & (left >= F.col("needed")))
-        .where((overlap >= F.col("needed")) & (F.size(F.array_except("naming", "held")) == 0))
-        .select("row", "block", "label", (overlap / F.size("words")).alias("overlap"))
+        .where((F.size(common) >= F.col("needed")) & (common[0] == F.col("word")))
+        .withColumn("most", most).where(F.col("most") >= F.col("needed"))
+        .select("row", "block", "label", (F.col("most") / F.size("words")).alias("overlap"))
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 from defectscope.llm import licenses
 
@@ -18,11 +19,15 @@ def brute(text):
     base = {label for _, label in places}
     labels, score = set(base), float(bool(base))
     for block in re.split(licenses.BLOCK_END, text or ""):
+        parts = [words(line) for line in block.split("\n")]
         for label, wording, naming in licenses.TEMPLATES:
-            share = len(set(words(block)) & set(wording.split())) / len(set(wording.split()))
-            if share >= licenses.CONTAINED and set(naming.split()) <= set(words(block)):
-                labels.add(label)
-                score = max(score, share)
+            spread = licenses.SPREAD * len(wording.split())
+            near = [words(block)[i : i + spread] for i in range(len(words(block)))] if len(parts) > 1 else []
+            for part in map(set, parts + near):
+                share = len(part & set(wording.split())) / len(set(wording.split()))
+                if share >= licenses.CONTAINED and set(naming.split()) <= part:
+                    labels.add(label)
+                    score = max(score, share)
     starts = [i for i, _ in places]
     return (len(found), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), round(score, 9))
 
@@ -54,3 +59,12 @@ def test_notices_that_name_another_licence(spark):
         "You can redistribute it and/or modify it under the terms of the Apache License", "Licensed under CC BY-NC 3.0",
         "Released under MIT license", "You can redistribute it and/or modify it under the terms of the GNU GPL"])
     assert found == ["cc-by", "", "gpl", "", "cc-by,cc-by-nc", "mit", "gpl"]
+
+
+def test_wrapped_notices(spark):
+    wrapped = [(label, textwrap.fill(f"Some code. {wording.capitalize()}, see there", width, initial_indent=lead, subsequent_indent=lead))
+               for label, wording, _ in licenses.TEMPLATES for width in (20, 33, 60, 79) for lead in ("", " * ")]
+    found = labels(spark, [text for _, text in wrapped])
+    assert [(label, text) for (label, text), got in zip(wrapped, found, strict=True) if label not in got.split(",")] == []
+    apart = ["released under\n" + "one\n" * 20 + "the\nmit license", "released under the\n\nmit license", "released under the. Mit license"]
+    assert labels(spark, apart) == [""] * 3
