@@ -24,7 +24,7 @@ def test_recall_and_exact_distances(spark):
         if i % 2:
             item = draw.randrange(len(items))
             passage = list(items[item])
-            edits = int(draw.choice([0, 0, 0.05, 0.1]) * len(passage))
+            edits = int(draw.choice([0, 0, 0.05, 0.1, 0.15, 0.2]) * len(passage))
             for _ in range(edits):
                 place = draw.randrange(len(passage))
                 passage[place : place + draw.choice([0, 1])] = draw.choice([[], ["new"]])
@@ -37,11 +37,14 @@ def test_recall_and_exact_distances(spark):
     table = spark.createDataFrame([*((i, " ".join(x)) for i, x in enumerate(items)), (99, None), (98, ""), (97, "the of")], "item_id long, text string")
     found = {r.doc_id: {h.item_id: h.edits for h in r.hits} for r in docs.select("doc_id", d.contained_items(docs["text"], d.item_blocks(table)).alias("hits")).collect()}
     assert all(item in found[i] for i, (item, edits) in planted.items() if not edits)
-    edited = [item in found[i] for i, (item, edits) in planted.items() if edits]
-    assert sum(edited) >= 0.9 * len(edited)
+    assert all(item in found[i] for i, (item, _) in planted.items())
     for i, text, *_ in rows[:400]:
         words = text.lower().replace(",", " ").split()
+        assert (97 in found[i]) == (" the of " in f" {' '.join(words)} ")
         for item, edits in found[i].items():
+            if item == 97:
+                assert edits == 0
+                continue
             assert edits == distance(items[item], words) <= 0.2 * len(items[item])
     assert found[None] and not found[900] and not found[901] and not found[902]
     clean = d.without_contained_items(docs, table)
@@ -49,3 +52,18 @@ def test_recall_and_exact_distances(spark):
     assert {r.doc_id for r in clean.collect()} == {i for i, hits in found.items() if not hits}
     assert d.without_contained_items(docs, table.limit(0)).count() == len(rows)
     assert d.without_contained_items(docs.limit(0), table).count() == 0
+
+
+def test_every_length_at_the_most_edits(spark):
+    draw = random.Random(4)
+    items = [[f"word{draw.randrange(5000)}" for _ in range(n)] for n in range(1, 60) for _ in range(3)]
+    rows = []
+    for i, item in enumerate(items):
+        passage, edits = list(item), int(0.2 * len(item)) if len(item) >= d.LEAST_WORDS else 0
+        for place in sorted(draw.sample(range(len(item)), edits), reverse=True):
+            passage[place : place + draw.choice([0, 1])] = draw.choice([[], ["new"]])
+        rows.append((i, " ".join([*["before"] * draw.randrange(9), *passage, "after"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = docs.select("doc_id", d.contained_items(docs["text"], d.item_blocks(table)).alias("hits")).collect()
+    assert [len(items[r.doc_id]) for r in found if r.doc_id not in {h.item_id for h in r.hits}] == []
