@@ -4,9 +4,10 @@ Labelled examples give each word a log-odds score between toxic and clean
 texts, smoothed by a Dirichlet prior whose mean is the word's frequency in
 all examples (Monroe et al., 2008).  So does each stem, the first few bytes of
 a word, since insults are inflected; a word counts as its highest score.  Words
-and stems that are clearly toxic keep their score, and all other words share
-one small negative score.  A linear scan finds all
-maximal-scoring segments of a text (Ruzzo and Tompa, 1999).
+and stems that are significantly more frequent in toxic texts score their
+log-odds, however small, and all others 0.  All scores are then shifted so that
+clean texts have a negative mean.  A linear scan finds all maximal-scoring
+segments of a text (Ruzzo and Tompa, 1999).
 
 How high a segment may score by chance follows an extreme-value distribution
 (Karlin and Altschul, 1990): a clean text of n words reaches the score s with
@@ -31,9 +32,11 @@ from defectscope.sinks.tables import ensure_checkpoint_dir
 
 PRIOR_SHARE = 0.01  # weight of the prior, as a share of all examples
 STEMS = (4, 5, 6)  # bytes
-LEAST_ODDS = 3.0  # log-odds of a word that counts as toxic
-LEAST_Z = 2.0  # standard errors by which a word's log-odds must exceed 0
-OTHER = -0.3  # score of all other words
+STRONG_ODDS = 3.0  # log-odds that hardly any word has by chance
+# Standard errors by which strong and weaker log-odds must exceed 0. Copied texts count as separate examples, so a
+# weaker word can seem significant by chance.
+LEAST_Z, LEAST_WEAK_Z = 2.0, 10.0
+CLEAN_MEAN = -0.3  # mean score of the words of clean texts
 MOST_TERMS = 50_000
 MOST_EXAMPLES = 20_000
 CHANCE = 0.01  # a segment is significant if a clean text reaches its score less often
@@ -66,7 +69,7 @@ class ToxicityModel:
 def segments(places: list[int], scores: list[float], other: float) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments ``(first word, last word, score)``.
 
-    ``places`` are the words with a positive score; words between them score
+    ``places`` are the words with a score of their own; words between them score
     ``other``, which is negative.  Each segment is compared with the nearest
     one that starts lower, found over links, so the scan takes linear time.
     """
@@ -75,6 +78,8 @@ def segments(places: list[int], scores: list[float], other: float) -> list[tuple
     for place, score in zip(places, scores, strict=True):
         before = total + other * (place - last - 1)
         total, last = before + score, place
+        if score <= 0:
+            continue
         low, first = before, place
         while True:
             k = len(found) - 1
@@ -141,7 +146,7 @@ def fit(examples: DataFrame) -> ToxicityModel:
     z = F.col("delta") / F.sqrt(1 / (F.col("toxic") + alpha) + 1 / (F.col("clean") + alpha))
     top = (
         counts.where("term is not null").withColumn("delta", odds("toxic", toxic) - odds("clean", clean)).withColumn("z", z)
-        .where((F.col("z") >= LEAST_Z) & (F.col("delta") >= LEAST_ODDS)).orderBy(F.desc("z"), "term").limit(MOST_TERMS)
+        .where(F.col("z") >= F.when(F.col("delta") >= STRONG_ODDS, LEAST_Z).otherwise(LEAST_WEAK_Z)).orderBy(F.desc("z"), "term").limit(MOST_TERMS)
         .select("term", "delta", "toxic", "clean").collect() if toxic and clean else []
     )
     terms = np.array([r.term for r in top], np.int64).view(np.uint64)
@@ -150,12 +155,14 @@ def fit(examples: DataFrame) -> ToxicityModel:
     in_toxic, in_clean = (np.array([r[c] for r in top], float) for c in ("toxic", "clean"))
     # How likely a word of a clean text is each term; half a chance hit is spread over all terms beside those seen.
     chances = (in_clean + 0.5 * in_toxic / max(1, in_toxic.sum())) / (clean_words + 1)
-    rate = _rate(np.append(chances, max(0.01, 1 - chances.sum())), np.append(scores, OTHER)) if top else 1.0
-    model = ToxicityModel(terms[order], scores[order], OTHER, rate)
+    other = CLEAN_MEAN - float((chances * scores).sum())
+    scores = scores + other
+    rate = _rate(np.append(chances, max(0.01, 1 - chances.sum())), np.append(scores, other)) if top else 1.0
+    model = ToxicityModel(terms[order], scores[order], other, rate)
     step = F.round(text_toxicity(F.col("text"), model)["evidence"] * STEPS).cast("int")
     seen = examples.groupBy(step.alias("step")).agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).collect()
     intercept, slope = _logistic(np.array([(r.step / STEPS, r.toxic, r.n) for r in seen], float).reshape(-1, 3))
-    return ToxicityModel(model.terms, model.scores, OTHER, rate, intercept, slope)
+    return ToxicityModel(model.terms, model.scores, other, rate, intercept, slope)
 
 
 def _rate(chances: np.ndarray, scores: np.ndarray) -> float:
@@ -195,11 +202,11 @@ def text_toxicity(text: Column, model: ToxicityModel) -> Column:
         out = []
         for batch in texts.chunks(iter([pa.RecordBatch.from_arrays([column], ["text"])])):
             levels, first = texts.words_and_stems(batch.column("text"), texts.ALPHANUMERIC, STEMS)
-            highest = np.zeros(first[-1])
+            highest = np.full(first[-1], -np.inf)
             for hashes in levels if len(model.terms) else []:
                 at = np.minimum(np.searchsorted(model.terms, hashes), len(model.terms) - 1)
-                np.maximum(highest, np.where(model.terms[at] == hashes, model.scores[at], 0.0), out=highest)
-            hits = np.flatnonzero(highest)
+                np.maximum(highest, np.where(model.terms[at] == hashes, model.scores[at], -np.inf), out=highest)
+            hits = np.flatnonzero(highest > -np.inf)
             bounds = np.searchsorted(hits, first)
             scores = highest[hits].tolist()
             for i, n in enumerate(np.diff(first).tolist()):

@@ -51,3 +51,25 @@ def test_without_examples_of_both_labels(spark):
         docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
         found = docs.select(toxicity.text_toxicity(docs["text"], model).alias("t")).collect()
         assert len({r.t.score for r in found}) == 1 and not any(r.t.passages for r in found)
+
+
+def test_passages_of_words_that_are_toxic_only_together(spark):
+    """Made-up words, each in a quarter of the toxic texts and in a few clean ones; toxic texts have five in a row."""
+    draw = random.Random(5)
+    weak = [f"{chr(97 + i)}{i}grumbo" for i in range(20)]
+    rows = []
+    for i in range(4400):
+        text = [f"{draw.randrange(300)}word" for _ in range(40)]
+        if i % 11 == 0:
+            at = draw.randrange(40)
+            text[at:at] = draw.sample(weak, 5)
+        else:
+            for word in weak:
+                if draw.random() < 0.02:
+                    text.insert(draw.randrange(40), word)
+        rows.append((" ".join(text), int(i % 11 == 0)))
+    docs = spark.createDataFrame(rows[:3300], "text string, label int")
+    model = toxicity.fit(docs)
+    unseen = spark.createDataFrame(rows[3300:], "text string, label int")
+    found = unseen.select("label", (toxicity.text_toxicity(unseen["text"], model)["score"] >= 0.5).alias("toxic")).collect()
+    assert sum(r.toxic for r in found if r.label) >= 90 and sum(r.toxic for r in found if not r.label) <= 5
