@@ -261,11 +261,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, whole and with all columns, that :func:`near_duplicates` keeps, one for each doc_id.
+    """The rows of ``docs``, whole and with all columns, one of each group of near-duplicate texts.
 
-    Rows without doc_id all stay.
+    Groups are those of :func:`near_duplicates`, but rows that share a doc_id and
+    differ in text count as separate documents.  The row with the smallest doc_id
+    stays, then by a hash of the text.  Rows without doc_id all stay.
     """
-    kept = near_duplicates(docs, shingle_words, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return named.withColumn("_turn", first).where("_turn = 1").drop("_turn").unionByName(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), shingle_words, percent).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("group")).distinct()
+    kept = groups.join(named.select("_row", "doc_id").distinct(), "_row").groupBy("group").agg(
+        F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    copies = F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))
+    return named.join(kept, "_row", "left_semi").withColumn("_turn", copies).where("_turn = 1").select(*docs.columns).unionByName(
+        docs.where("doc_id is null"))

@@ -106,3 +106,11 @@ def test_odd_ids_and_empty_table(spark):
     assert found == [(0, None, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
     assert sorted((r.doc_id or 0) for r in one_of_each_group(docs, 2).collect()) == [0, 1, 3]
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_rows_that_share_an_id_are_kept_by_their_text(spark):
+    rows = [(1, "a b c d"), (5, "a b c d"), (5, "q r s"), (5, "q r s"), (5, "x y z"), (7, "x y z"), (8, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string")
+    kept = one_of_each_group(docs, 2)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "a b c d"), (5, "q r s"), (5, "x y z"), (8, None)]
