@@ -147,3 +147,17 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
     keep[first[short]] = True
     total = np.concatenate([[0], np.cumsum(keep)])
     return out[keep], total[first]
+
+
+def sequences(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each ``size`` neighbours of ``hashes``, whatever texts they belong to, put together from halves."""
+    count = max(len(hashes) - size + 1, 0)
+    out, done, run, width = np.zeros(count, np.uint64), 0, hashes, 1
+    while True:
+        if size & width:
+            out = mix(out * np.uint64(BASE) + run[done : done + count])
+            done += width
+        if 2 * width > size or not count:
+            return out
+        run = mix(run[:-width] * np.uint64(BASE) + run[width:])
+        width *= 2
