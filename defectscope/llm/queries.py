@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectscope.llm import caps, decontamination, licenses, lines, minhash, mixing, personal_data, repeated_windows, suffixes, token_blocks, toxicity
+from defectscope.llm import caps, collocations, decontamination, licenses, lines, minhash, mixing, personal_data, repeated_windows, suffixes, token_blocks, toxicity
 from defectscope.sinks.tables import run_folder
 from defectscope.sources.tables import table_path
 
@@ -80,6 +80,11 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return lines.without_repeated_lines(_table(spark, tables_dir, "documents"))
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most strongly associated phrases of two or three words in each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
 def documents_without_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the passages of 20 words that occur earlier."""
     cut = repeated_windows.without_repeated_windows(_table(spark, tables_dir, "documents"), size=20)
