@@ -34,8 +34,7 @@ from defectscope.sinks.tables import ensure_checkpoint_dir
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs over these
 SCORE_SCALE = 1_000_000
-SUMMARY_ENTRIES = 1 << 19  # capacity that a summary has at most, unless its share of the hashes is uneven
-PENDING = 1 << 20  # entries that a task gathers before it passes them on
+PENDING = 1 << 19  # entries that a task gathers before it passes them on
 SALTS = 64
 
 _BREAK = np.zeros(256, bool)
@@ -126,9 +125,11 @@ class Summary:
         return self.keys[0][self.counts[0] + self.shed >= self.least]
 
 
-def _survivor_filter(docs: DataFrame, size: int, filters: list[Broadcast], least: int, mass: int, most_cells: int) -> np.ndarray:
+def _survivor_filter(
+    docs: DataFrame, size: int, filters: list[Broadcast], least: int, mass: int, most_cells: int, summary_entries: int
+) -> np.ndarray:
     """One bit for each cell of hashes: whether a phrase of ``size`` words in it may occur ``least`` times."""
-    ranges = max(16, 1 << (mass // least // SUMMARY_ENTRIES).bit_length())
+    ranges = max(16, 1 << (mass // least // summary_entries).bit_length())
     capacity = mass // least // ranges + 1
     cells = max(8 * ranges, min(most_cells, 1 << mass.bit_length()))
     shift = 64 - ranges.bit_length() + 1
@@ -199,18 +200,24 @@ def _word_totals(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(count, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, most_cells: int = 1 << 27) -> DataFrame:
+def frequent_phrases(
+    docs: DataFrame, most_words: int = 3, least: int = 10, most_cells: int = 1 << 27, summary_entries: int = 1 << 17
+) -> DataFrame:
     """``lang``, ``words``, ``phrase`` and ``count`` of all phrases of up to ``most_words`` words that occur ``least`` times.
 
     Letters A-Z count as a-z.  Phrases stand within pieces between the marks
     ``BREAKS``, and their words are separated by spaces or tabs; overlapping
     places all count.  A null lang is ``und``, and a null text is empty.
+
+    ``most_cells`` bounds each filter, in bits, and ``summary_entries`` the
+    capacity of a summary; larger ones need fewer tasks and more memory.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("language", F.xxhash64("lang"))
     mass = _word_totals(docs).agg(F.sum("n")).first()[0] or 0
     filters: list[Broadcast] = []
     for size in range(1, most_words + 1):
-        filters.append(docs.sparkSession.sparkContext.broadcast(_survivor_filter(docs, size, filters, least, mass, most_cells)))
+        survivors = _survivor_filter(docs, size, filters, least, mass, most_cells, summary_entries)
+        filters.append(docs.sparkSession.sparkContext.broadcast(survivors))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.chunks(batches):
