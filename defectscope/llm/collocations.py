@@ -3,10 +3,10 @@
 Phrases are counted size by size, because a frequent phrase has frequent parts:
 
 1. Every task summarises its texts' phrases as hashes and counts.  Each range
-   of hashes goes to one Misra-Gries summary, whose capacity exceeds the words
-   of the corpus divided by the threshold and the number of ranges.  A full
-   summary lowers all its counts alike and remembers by how much, so what may
-   have reached the threshold is never lost.
+   of hashes goes to one Misra-Gries summary, whose capacity is ``ROOM`` times
+   the words of the corpus divided by the threshold and the number of ranges.
+   A full summary lowers all its counts alike and remembers by how much, so
+   what may have reached the threshold is never lost.
 2. The survivors of all summaries become a filter, one bit for each cell of
    hashes, which also thins out the next size.
 3. A second pass counts exactly, by their words, the phrases that get past the
@@ -34,6 +34,7 @@ from defectscope.sinks.tables import ensure_checkpoint_dir
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs over these
 SCORE_SCALE = 1_000_000
+ROOM = 4  # one would do; more room lets fewer rare phrases past
 PENDING = 1 << 19  # entries that a task gathers before it passes them on
 SALTS = 64
 
@@ -97,7 +98,7 @@ class Summary:
 
     def __init__(self, capacity: int, least: int):
         self.capacity, self.least, self.shed = capacity, least, 0
-        self.keys, self.counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        self.keys, self.counts = [], []
         self.waiting = 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -109,6 +110,8 @@ class Summary:
             self._merge()
 
     def _merge(self) -> None:
+        if not self.keys:
+            return
         key, count = _total(self.keys, self.counts)
         if len(key) > self.capacity:
             # What is lowered by one takes more than ``capacity`` from the total, so this stays below ``least``
@@ -129,16 +132,19 @@ def _survivor_filter(
     docs: DataFrame, size: int, filters: list[Broadcast], least: int, mass: int, most_cells: int, summary_entries: int
 ) -> np.ndarray:
     """One bit for each cell of hashes: whether a phrase of ``size`` words in it may occur ``least`` times."""
-    ranges = max(16, 1 << (mass // least // summary_entries).bit_length())
-    capacity = mass // least // ranges + 1
+    room = ROOM * mass // least
+    ranges = max(16, 1 << (room // summary_entries).bit_length())
+    capacity = room // ranges + 1
     cells = max(8 * ranges, min(most_cells, 1 << mass.bit_length()))
     shift = 64 - ranges.bit_length() + 1
 
     def parts(key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         cuts = np.append(np.searchsorted(key, np.arange(ranges, dtype=np.uint64) << np.uint64(shift)), len(key))
         held = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
+        # Within a range, the next 32 bits tell phrases apart; two that share them only count as more frequent.
+        short = (key >> np.uint64(shift - 32)).astype(np.uint32)
         return pa.RecordBatch.from_arrays(
-            [pa.array(held, pa.int32()), pa.array([key[cuts[i] : cuts[i + 1]].tobytes() for i in held], pa.binary()),
+            [pa.array(held, pa.int32()), pa.array([short[cuts[i] : cuts[i + 1]].tobytes() for i in held], pa.binary()),
              pa.array([count[cuts[i] : cuts[i + 1]].astype(np.int32).tobytes() for i in held], pa.binary())],
             ["range", "keys", "counts"])
 
@@ -161,11 +167,10 @@ def _survivor_filter(
         for batch in batches:
             for i, keys, counts in zip(batch.column("range").to_pylist(), batch.column("keys"), batch.column("counts"), strict=True):
                 summaries.setdefault(i, Summary(capacity, least)).add(
-                    np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64))
+                    np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64))
         for i, summary in summaries.items():
             bits = np.zeros(cells // ranges, bool)
-            cell = (summary.survivors() >> np.uint64(64 - cells.bit_length() + 1)).astype(np.int64)
-            bits[cell - i * len(bits)] = True
+            bits[summary.survivors() >> np.uint32(33 - len(bits).bit_length())] = True
             yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([np.packbits(bits).tobytes()])], ["range", "bits"])
 
     dealt = docs.mapInArrow(summarise, "range int, keys binary, counts binary").repartition(ranges, "range")
