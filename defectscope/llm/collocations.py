@@ -208,7 +208,7 @@ def _word_totals(docs: DataFrame) -> DataFrame:
 def frequent_phrases(
     docs: DataFrame, most_words: int = 3, least: int = 10, most_cells: int = 1 << 27, summary_entries: int = 1 << 17
 ) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and ``count`` of all phrases of up to ``most_words`` words that occur ``least`` times.
+    """``lang``, ``phrase`` and ``count`` of all phrases of up to ``most_words`` words that occur ``least`` times.
 
     Letters A-Z count as a-z.  Phrases stand within pieces between the marks
     ``BREAKS``, and their words are separated by spaces or tabs; overlapping
@@ -232,12 +232,12 @@ def frequent_phrases(
                 at = np.flatnonzero(held)
                 _, one, count = np.unique(hashes[at], return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pc.take(batch.column("lang"), pa.array(words.text[at[one]])), pa.array(np.full(len(one), size, np.int32)),
-                     _spelled(words, at[one], size), pa.array(count.astype(np.int64))],
-                    ["lang", "words", "phrase", "count"])
+                    [pc.take(batch.column("lang"), pa.array(words.text[at[one]])), _spelled(words, at[one], size),
+                     pa.array(count.astype(np.int64))],
+                    ["lang", "phrase", "count"])
 
-    found = docs.mapInArrow(count, "lang string, words int, phrase string, count long")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    found = docs.mapInArrow(count, "lang string, phrase string, count long")
+    return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
 
 
 def _first_words(phrase: Column, count: Column) -> Column:
@@ -266,18 +266,18 @@ def collocations(docs: DataFrame, most_words: int = 3, least: int = 10, best: in
     """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = frequent_phrases(docs, most_words, least).checkpoint()
-    longer = counts.where("words > 1").select("lang", "words", "phrase", F.col("count").alias("a"))
-    phrase = F.col("phrase")
+    phrase, words = F.col("phrase"), F.regexp_count("phrase", F.lit(" ")) + 1
+    longer = counts.where(words > 1).select("lang", "phrase", F.col("count").alias("a"))
     head = _first_words(phrase, F.col("cut"))
-    cuts = longer.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).select(
-        "*", head.alias("head"), F.substr(phrase, F.length(head) + 2).alias("tail"))
+    cuts = longer.withColumn("cut", F.explode(F.sequence(F.lit(1), words - 1))).select(
+        "lang", "a", head.alias("head"), F.substr(phrase, F.length(head) + 2).alias("tail"))
     for part, name in (("head", "l"), ("tail", "r")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(part), F.col("count").alias(name)), ["lang", part])
-    scored = cuts.withColumn("score", association(F.col("a"), F.col("l"), F.col("r"))).groupBy("lang", "phrase", "a").agg(
-        F.min(F.struct("score", "cut", "l", "r")).alias("lowest"))
+    cut = F.struct(association(F.col("a"), F.col("l"), F.col("r")).alias("score"), F.length("head"), "l", "r")
+    scored = cuts.groupBy("lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "a").agg(F.min(cut).alias("lowest"))
     # A longer phrase is at most as frequent as those between the two, so phrases with one more word suffice.
     first_out = F.substr(phrase, F.length(_first_words(phrase, F.lit(1))) + 2)
-    last_out = _first_words(phrase, F.col("words") - 1)
+    last_out = _first_words(phrase, words - 1)
     around = longer.select("lang", F.explode(F.array(first_out, last_out)).alias("phrase"), F.col("a").alias("around")).groupBy(
         "lang", "phrase").agg(F.max("around").alias("around"))
     left = scored.join(around, ["lang", "phrase"], "left").where(
