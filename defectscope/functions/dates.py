@@ -40,6 +40,12 @@ def yyyymm(date: Column | str) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
+def yyyymm_of_index(months: Column | str) -> Column:
+    """The calendar month of a :func:`month_index`, as an integer such as 202303."""
+    before = _col(months) - 1
+    return (F.floor(before / 12) * 100 + F.pmod(before, F.lit(12)) + 1).cast("int")
+
+
 def strict_iso_date(text: Column | str) -> Column:
     """The date of an ISO ``yyyy-mm-dd[Thh:mm:ss]`` text, else null.
 

@@ -63,8 +63,9 @@ def star_events(
     calendar: DataFrame,
     project_columns: Sequence[str] = ("project_name",),
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    defect_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Weighted defect events: ``(*project_columns, project_key, defect_date, n)``.
+    """Weighted defect events: ``(*project_columns, project_key, *defect_columns, defect_date, n)``.
 
     ``projects`` holds the qualifying project rows (already filtered).  The
     sum of ``n`` over any grouping equals the number of joined defect rows in
@@ -75,11 +76,11 @@ def star_events(
     cal = calendar.select("date_key", F.col("day_date").alias("defect_date"))
     cal, _ = sized_broadcast(cal, broadcast_rows)
     proj, proj_small = sized_broadcast(proj, broadcast_rows)
-    keys = defects.select("project_key", "date_key")
+    keys = defects.select("project_key", "date_key", *defect_columns)
     if proj_small:
         facts = keys.withColumn("n", F.lit(1).cast("long"))
     else:
-        facts = keys.groupBy("project_key", "date_key").agg(F.count(F.lit(1)).alias("n"))
+        facts = keys.groupBy("project_key", "date_key", *defect_columns).agg(F.count(F.lit(1)).alias("n"))
     return facts.join(cal, "date_key").join(proj, "project_key").drop("date_key")
 
 
@@ -112,10 +113,11 @@ def closed_events(
     relaxed: bool = False,
     project_columns: Sequence[str] = ("project_name",),
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    defect_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Weighted closed-project events, ready for counting (see :func:`star_events`)."""
     return star_events(defects, closed_projects(projects, relaxed), calendar,
-                       project_columns, broadcast_rows)
+                       project_columns, broadcast_rows, defect_columns)
 
 
 def event_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:

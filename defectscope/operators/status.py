@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from defectscope.functions.dates import moment
@@ -66,3 +66,22 @@ def closed_as_of(log: DataFrame, as_of: dt.datetime) -> DataFrame:
     return last.where(closed_status("to_status")).select(
         "project_key", F.col("to_status").alias("status"), "changed_at"
     )
+
+
+def with_status_at(rows: DataFrame, log: DataFrame, at: str) -> DataFrame:
+    """``rows`` with ``status``, their project's last logged one at the time ``at`` (a timestamp without zone).
+
+    A change at exactly that time counts, and of several the one with the
+    greatest change_id.  Rows are put between their project's changes in order
+    of time and take the status before them, so no row meets more than one
+    change.  A project's rows and changes are sorted by one task: pass one row
+    for each time of interest rather than one for each defect.  ``status`` is
+    null before the first change, and for rows without a project_key or time.
+    """
+    changes = log.where(F.col("project_key").isNotNull()).groupBy("project_key", F.col("changed_at").alias(at)).agg(
+        F.max(F.struct("change_id", "to_status")).alias("_change"))
+    both = rows.withColumn("_asked", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    so_far = Window.partitionBy("project_key").orderBy(F.col(at).asc_nulls_first(), F.col("_asked").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    placed = both.withColumn("status", F.last("_change", ignorenulls=True).over(so_far)["to_status"])
+    return placed.where("_asked").select(*rows.columns, "status")

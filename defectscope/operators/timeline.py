@@ -95,6 +95,16 @@ def month_spine(max_months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).select(*by, F.col("rel_month").cast("int"))
 
 
+def attribute_histogram(events: DataFrame, attributes: Sequence[str], name: str = "project_name") -> DataFrame:
+    """``(*attributes, rel_month, observed)`` for attributes of the defects themselves.
+
+    Unlike a segment, such an attribute varies within a project, whose months
+    count from its first defect whatever the attribute.
+    """
+    timeline = with_starts(name_month_counts(events, attributes, name), (), name)
+    return monthly_histogram(timeline, attributes)
+
+
 def timeline(events: DataFrame, by: Sequence[str] = (), name: str = "project_name") -> DataFrame:
     """Name-month counts with starts and relative months."""
     return with_starts(name_month_counts(events, by, name), by, name)

@@ -9,12 +9,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from defectscope.functions.dates import moment, month_index, yyyymm
+from defectscope.functions.dates import moment, month_index, yyyymm, yyyymm_of_index
+from defectscope.functions.rayleigh import rayleigh_rate
 from defectscope.operators import star as star_ops
 from defectscope.operators import timeline as tl
 from defectscope.operators.fit import DEFAULT_BOUNDS, STATUS_NO_DATA, STATUS_OK, FitBounds, fit_packed
+from defectscope.operators.forecast import DEFAULT_HORIZON
+from defectscope.operators.nowcast import nowcast
 from defectscope.plans import sql
 from defectscope.plans.star import Star, events
+from defectscope.sinks.tables import ensure_checkpoint_dir
+from defectscope.sources.tables import read_table
 
 DEFAULT_FIRST_CUTOFF = dt.date(2015, 1, 1)
 DEFAULT_LAST_CUTOFF = dt.date(2026, 7, 1)
@@ -119,13 +124,17 @@ def start_cohort_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_series(Star.load(spark, tables_dir))
 
 
-def open_outlook(star: Star, bounds: FitBounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Expected remaining defects of each open project name from its own fit."""
+def open_events(star: Star) -> DataFrame:
+    """Weighted events of projects that have a status and aren't closed."""
     open_projects = star.projects.where(
         F.col("status").isNotNull() & ~F.col("status").isin(*star_ops.CLOSED_STATUSES)
     )
-    ev = star_ops.star_events(star.defects, open_projects, star.calendar, ["project_name"])
-    packed = tl.pack_series(tl.monthly_histogram(tl.timeline(ev), ["project_name"]), ["project_name"])
+    return star_ops.star_events(star.defects, open_projects, star.calendar, ["project_name"])
+
+
+def open_outlook(star: Star, bounds: FitBounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Expected remaining defects of each open project name from its own fit."""
+    packed = tl.pack_series(tl.monthly_histogram(tl.timeline(open_events(star)), ["project_name"]), ["project_name"])
     fits = fit_packed(packed, ["project_name"], bounds)
     ok = F.col("fit_status") == STATUS_OK
     return fits.select(
@@ -144,8 +153,68 @@ def open_project_defect_outlook(spark: SparkSession, tables_dir: str) -> DataFra
     return open_outlook(Star.load(spark, tables_dir))
 
 
+def open_portfolio(star: Star, bounds: FitBounds = DEFAULT_BOUNDS, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """``(calendar_month, observed, predicted)`` of all open projects together, to ``horizon`` months after the last event.
+
+    Every name's curve starts in its own month and runs on past its last
+    defect; the curves are added up by calendar month.  A name without a good
+    fit adds its defects but no prediction.  ``observed`` is null in the months
+    still to come.
+    """
+    ensure_checkpoint_dir(star.defects.sparkSession)
+    name = ["project_name", "start_month"]
+    packed = tl.pack_series(tl.monthly_histogram(tl.timeline(open_events(star)), name), name).checkpoint()
+    last = packed.agg(F.max(F.col("start_month") + F.col("max_month") - 1)).first()[0]
+    t = F.col("month") - F.col("start_month") + 1
+    months = fit_packed(packed, name, bounds, keep=["ys"]).withColumn(
+        "month", F.explode(F.sequence("start_month", F.lit(last).cast("int") + horizon)))
+    curve = F.when(F.col("fit_status") == STATUS_OK, rayleigh_rate(t.cast("double"), F.col("sigma"), F.col("k")))
+    total = months.groupBy("month").agg(
+        F.sum(F.coalesce(F.get("ys", t - 1), F.lit(0))).alias("observed"), F.coalesce(F.sum(curve), F.lit(0.0)).alias("predicted"))
+    return total.select(
+        yyyymm_of_index("month").alias("calendar_month"), F.when(F.col("month") <= F.lit(last), F.col("observed")).alias("observed"), "predicted")
+
+
+def open_portfolio_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defects of the whole open portfolio per calendar month, observed and expected, two months ahead."""
+    return open_portfolio(Star.load(spark, tables_dir))
+
+
+def late_defects(defects: DataFrame, calendar: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """``(report_month, loaded, expected, final_count)``: see :func:`defectscope.operators.nowcast.nowcast`.
+
+    Counts every defect row with a day in the calendar, repeats included.
+    ``as_of`` is the first day of a month.
+    """
+    days, _ = star_ops.sized_broadcast(calendar.select("date_key", month_index("day_date").alias("month")), star_ops.DEFAULT_BROADCAST_ROWS)
+    cells = defects.select("date_key", month_index("loaded_at").alias("load_month")).join(days, "date_key").groupBy(
+        "month", "load_month").agg(F.count("*").alias("n"))
+    found = nowcast(cells, None if as_of is None else _month_number(as_of))
+    return found.select(yyyymm_of_index("month").alias("report_month"), "loaded", "expected", "final_count")
+
+
+def late_defect_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many defects of each report month to expect once late ones are loaded, and how many have been since."""
+    return late_defects(read_table(spark, tables_dir, "defects"), read_table(spark, tables_dir, "calendar_days"))
+
+
 # ---------------------------------------------------------------- results stated in SQL
 
+LATE_DEFECT_NOWCAST_SQL = """WITH r AS (
+  SELECT year(c.day_date) * 12 + month(c.day_date) AS m, year(d.loaded_at) * 12 + month(d.loaded_at) AS lm, c.day_date
+  FROM defects d JOIN calendar_days c ON d.date_key = c.date_key
+),
+cells AS (SELECT m, greatest(lm - m, 0) AS delay, lm < (SELECT max(m) + 1 FROM r) AS before,
+                 (SELECT max(m) FROM r) - m AS age FROM r),
+c AS (SELECT m, age, d, count(*) FILTER (WHERE before AND delay <= d) AS n
+      FROM cells, (SELECT unnest(generate_series(0, 400)) AS d) WHERE d <= age GROUP BY ALL),
+f AS (SELECT a.d, CASE WHEN sum(a.n) = 0 THEN 1 ELSE sum(b.n) / sum(a.n) END AS f
+      FROM c a JOIN c b ON a.m = b.m AND b.d = a.d + 1 WHERE a.age > a.d GROUP BY a.d),
+total AS (SELECT m, count(*) AS final_count FROM r GROUP BY m)
+SELECT CAST((c.m - 1) // 12 * 100 + (c.m - 1) % 12 + 1 AS INTEGER) AS report_month, c.n AS loaded,
+       c.n * coalesce((SELECT product(f) FROM f WHERE f.d >= c.age), 1) AS expected, t.final_count
+FROM c JOIN total t ON c.m = t.m WHERE c.d = c.age"""
+
 FORECAST_BACKTEST_SQL = sql.with_ctes(
     sql.events_cte(),
     "cutoffs AS (SELECT CAST(unnest(generate_series(DATE '2015-01-01', DATE '2026-07-01', INTERVAL 1 MONTH)) AS DATE) AS cutoff)",
@@ -192,13 +261,33 @@ OPEN_PROJECT_DEFECT_OUTLOOK_SQL = sql.with_ctes(
        CASE WHEN fit_status = 'ok' THEN k - observed_total END AS remaining, fit_status FROM fit""",
 )
 
+OPEN_PORTFOLIO_FORECAST_SQL = sql.with_ctes(
+    sql.events_cte(project_filter="p.status IS NOT NULL AND p.status NOT IN ('Completado', 'Terminado')"),
+    sql.series_ctes(["project_name"]),
+    sql.fit_ctes(["project_name"]),
+    "seen AS (SELECT year(defect_date) * 12 + month(defect_date) AS m, count(*) AS n FROM named GROUP BY 1)",
+    "months AS (SELECT unnest(generate_series(min(m), max(m) + 2)) AS m, max(m) AS latest FROM seen)",
+    "own AS (SELECT f.sigma, f.k, year(s.start_date) * 12 + month(s.start_date) AS first "
+    "FROM fit f JOIN st s ON f.project_name = s.project_name WHERE f.fit_status = 'ok')",
+    f"curves AS (SELECT m.m, sum({sql.rate('(m.m - o.first + 1)::DOUBLE', 'o.sigma', 'o.k')}) AS predicted "
+    "FROM months m JOIN own o ON o.first <= m.m GROUP BY m.m)",
+    select="""SELECT CAST((m.m - 1) // 12 * 100 + (m.m - 1) % 12 + 1 AS INTEGER) AS calendar_month,
+       CASE WHEN m.m <= latest THEN coalesce(s.n, 0) END AS observed, coalesce(c.predicted, 0) AS predicted
+FROM months m LEFT JOIN seen s ON s.m = m.m LEFT JOIN curves c ON c.m = m.m""",
+)
+
 
 __all__ = [
     "backtest",
     "cohort_series",
     "forecast_backtest",
+    "late_defect_nowcast",
+    "late_defects",
     "late_defect_restatements",
+    "open_events",
     "open_outlook",
+    "open_portfolio",
+    "open_portfolio_forecast",
     "open_project_defect_outlook",
     "restatements",
     "start_cohort_series",

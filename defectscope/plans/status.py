@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from defectscope.operators import forecast as fc
-from defectscope.operators.status import apply_latest_status, closed_as_of, latest_changes
+from defectscope.operators.star import DEFAULT_BROADCAST_ROWS, closed_status, sized_broadcast
+from defectscope.operators.status import apply_latest_status, closed_as_of, latest_changes, with_status_at
 from defectscope.plans import sql
 from defectscope.plans.portfolio import _forecast_sql
 from defectscope.plans.star import Star, fitted_series
@@ -50,8 +52,34 @@ def defect_forecast_current_status(spark: SparkSession, tables_dir: str) -> Data
     return fc.forecast_rows(fitted_series(star.with_projects(current)))
 
 
+def after_closure(defects: DataFrame, calendar: DataFrame, log: DataFrame) -> DataFrame:
+    """``(project_key, defects, after_closure)``: all of a project's defects, and those reported while it was closed.
+
+    A project is closed on a day if the log says so as the day begins.
+    Defects are counted per project and day before they meet the log.
+    """
+    days, _ = sized_broadcast(calendar.select("date_key", "day_date"), DEFAULT_BROADCAST_ROWS)
+    counts = defects.where(F.col("project_key").isNotNull()).select("project_key", "date_key").join(days, "date_key").groupBy(
+        "project_key", F.col("day_date").cast("timestamp_ntz").alias("day_begins")).agg(F.count("*").alias("n"))
+    closed = F.when(closed_status(), F.col("n")).otherwise(0)
+    return with_status_at(counts, log, "day_begins").groupBy("project_key").agg(
+        F.sum("n").alias("defects"), F.sum(closed).alias("after_closure"))
+
+
+def defects_after_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each project's defects were reported while it was already closed."""
+    return after_closure(*(read_table(spark, tables_dir, t) for t in ("defects", "calendar_days", "project_status_log")))
+
+
 # ---------------------------------------------------------------- results stated in SQL
 
+DEFECTS_AFTER_CLOSURE_SQL = """SELECT d.project_key, count(*) AS defects,
+       count(*) FILTER (WHERE (
+         SELECT arg_max(coalesce(l.to_status, ''), (l.changed_at, l.change_id)) FROM project_status_log l
+         WHERE l.project_key = d.project_key AND l.changed_at <= c.day_date
+       ) IN ('Completado', 'Terminado')) AS after_closure
+FROM defects d JOIN calendar_days c ON d.date_key = c.date_key
+WHERE d.project_key IS NOT NULL GROUP BY d.project_key"""
 PROJECT_STATUS_CURRENT_SQL = sql.with_ctes(
     sql.latest_change_cte(), sql.CURRENT_PROJECTS_CTE, select="SELECT * FROM current_projects"
 )

@@ -49,14 +49,17 @@ JOBS = {
         "defect_forecast_by_project",
     ],
     "quality": ["defect_quarantine", "star_integrity_report"],
-    "status": ["project_status_current", "closed_projects_asof", "defect_forecast_current_status"],
-    "feed": ["feed_date_parse", "feed_defect_events", "feed_quarantine", "feed_defect_forecast"],
+    "status": ["project_status_current", "closed_projects_asof", "defect_forecast_current_status", "defects_after_closure"],
+    "feed": ["feed_date_parse", "feed_defect_events", "feed_quarantine", "feed_defect_forecast", "feed_warehouse_reconciliation"],
     "history": [
         "forecast_backtest",
         "late_defect_restatements",
         "start_cohort_series",
         "open_project_defect_outlook",
+        "open_portfolio_forecast",
+        "late_defect_nowcast",
     ],
+    "attributes": ["severity_weighted_forecast", "defect_forecast_by_phase", "component_defect_share"],
     "report": ["defect_forecast_report"],
 }
 
