@@ -14,7 +14,7 @@ from defectscope.operators.star import DEFAULT_BROADCAST_ROWS, sized_broadcast
 from defectscope.plans import sql
 from defectscope.plans.portfolio import _forecast_sql
 from defectscope.plans.star import Star, packed_from_events
-from defectscope.sinks.tables import job_folder, write_table
+from defectscope.sinks.tables import job_folder, new_version, write_table
 from defectscope.sources.tables import read_table
 
 
@@ -29,14 +29,14 @@ def feed_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_defect_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed into clean events; write the events table and return it."""
-    out = out_dir or job_folder(spark, "feed_defect_events")
-    return write_table(feed_ops.accepted(_parsed(spark, tables_dir)), out, "feed_events")
+    with new_version(spark, out_dir or job_folder(spark, "feed_defect_events")) as folder:
+        return write_table(feed_ops.accepted(_parsed(spark, tables_dir)), folder, "feed_events")
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines rejected at load, with a reason; write the table and return it."""
-    out = out_dir or job_folder(spark, "feed_quarantine")
-    return write_table(feed_ops.rejected(_parsed(spark, tables_dir)), out, "feed_quarantine")
+    with new_version(spark, out_dir or job_folder(spark, "feed_quarantine")) as folder:
+        return write_table(feed_ops.rejected(_parsed(spark, tables_dir)), folder, "feed_quarantine")
 
 
 def feed_defect_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,8 +46,8 @@ def feed_defect_forecast(spark: SparkSession, tables_dir: str, out_dir: str | No
     compared as stored, and a re-delivered line counts again.
     """
     parsed = _parsed(spark, tables_dir)
-    out = out_dir or job_folder(spark, "feed_defect_forecast")
-    write_table(feed_ops.rejected(parsed), out, "feed_quarantine")
+    with new_version(spark, out_dir or job_folder(spark, "feed_defect_forecast")) as folder:
+        write_table(feed_ops.rejected(parsed), folder, "feed_quarantine")
     packed = packed_from_events(feed_ops.feed_events(feed_ops.accepted(parsed)))
     return fc.forecast_rows(fit_packed(packed, keep=["ys"]))
 

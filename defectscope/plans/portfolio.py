@@ -33,7 +33,7 @@ from defectscope.operators.fit import (
 )
 from defectscope.plans import sql
 from defectscope.plans.star import Star, events, fitted_series, packed_series
-from defectscope.sinks.tables import job_folder, write_table
+from defectscope.sinks.tables import job_folder, new_version, write_table
 from defectscope.sources.tables import read_table
 
 SEGMENT = ("business_unit",)
@@ -276,7 +276,8 @@ def chart_table(fitted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def chart_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The chart as data, written as the table ``chart``: observed monthly bars and the predicted curve."""
     chart = chart_table(fitted_series(Star.load(spark, tables_dir)))
-    return write_table(chart, out_dir or job_folder(spark, "chart_series"), "chart")
+    with new_version(spark, out_dir or job_folder(spark, "chart_series")) as folder:
+        return write_table(chart, folder, "chart")
 
 
 def chart_series_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:

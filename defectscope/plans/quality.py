@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from defectscope.operators.star import DEFAULT_BROADCAST_ROWS, closed_status, sized_broadcast
 from defectscope.plans.star import Star
-from defectscope.sinks.tables import job_folder, write_table
+from defectscope.sinks.tables import job_folder, new_version, write_table
 
 # Reasons a defect row yields no named closed event, in the order they are checked.
 QUARANTINE_REASONS = (
@@ -100,14 +100,14 @@ def integrity_counts(star: Star, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -
 
 def defect_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the quarantined defect rows as ``defect_quarantine`` and return them."""
-    out = out_dir or job_folder(spark, "defect_quarantine")
-    return write_table(quarantine(Star.load(spark, tables_dir)), out, "defect_quarantine")
+    with new_version(spark, out_dir or job_folder(spark, "defect_quarantine")) as folder:
+        return write_table(quarantine(Star.load(spark, tables_dir)), folder, "defect_quarantine")
 
 
 def star_integrity_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-reason integrity counts as ``star_integrity_report`` and return them."""
-    out = out_dir or job_folder(spark, "star_integrity_report")
-    return write_table(integrity_counts(Star.load(spark, tables_dir)), out, "star_integrity_report")
+    with new_version(spark, out_dir or job_folder(spark, "star_integrity_report")) as folder:
+        return write_table(integrity_counts(Star.load(spark, tables_dir)), folder, "star_integrity_report")
 
 
 # ---------------------------------------------------------------- results stated in SQL

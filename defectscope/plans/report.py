@@ -1,8 +1,8 @@
 """The forecast run as a batch job that writes its result tables.
 
 Load the closed-project extract, guard against empty input, fit the pooled
-series, and write these tables under fixed names, each replacing its
-previous version:
+series, and write these tables under fixed names, which all replace their
+previous versions together:
 
 * ``fit``: one row with the loaded count, the fit, its diagnostics and the
   printed summary (sigma to two decimals, truncated total);
@@ -26,7 +26,7 @@ from defectscope.operators.fit import DEFAULT_BOUNDS, FitBounds, fit_packed
 from defectscope.plans import sql
 from defectscope.plans.portfolio import summary_columns
 from defectscope.plans.star import Star, events, packed_from_events
-from defectscope.sinks.tables import job_folder, write_table
+from defectscope.sinks.tables import job_folder, new_version, write_table
 
 REPORT_COLUMNS = (
     "n_loaded",
@@ -51,12 +51,13 @@ def report_job(events_df: DataFrame, out_dir: str, bounds: FitBounds = DEFAULT_B
     """
     n_loaded = star_ops.event_counts(events_df).first()["n_loaded"]
     fitted = fit_packed(packed_from_events(events_df), (), bounds, keep=["ys"])
-    staged = write_table(fitted.withColumn("n_loaded", F.lit(n_loaded).cast("long")), out_dir, "fitted_series")
-    summary = summary_columns(staged, ("n_loaded", "sigma", "k", "sse", "max_month", "observed_total"))
-    result = write_table(summary.select(*REPORT_COLUMNS), out_dir, "fit")
-    write_table(fc.forecast_rows(staged), out_dir, "series")
-    curve = write_table(fc.forecast_curve(staged), out_dir, "forecast")
-    write_table(fc.chart_rows(tl.dense_series(staged), curve), out_dir, "chart")
+    with new_version(events_df.sparkSession, out_dir) as folder:
+        staged = write_table(fitted.withColumn("n_loaded", F.lit(n_loaded).cast("long")), folder, "fitted_series")
+        summary = summary_columns(staged, ("n_loaded", "sigma", "k", "sse", "max_month", "observed_total"))
+        result = write_table(summary.select(*REPORT_COLUMNS), folder, "fit")
+        write_table(fc.forecast_rows(staged), folder, "series")
+        curve = write_table(fc.forecast_curve(staged), folder, "forecast")
+        write_table(fc.chart_rows(tl.dense_series(staged), curve), folder, "chart")
     return result
 
 

@@ -13,7 +13,7 @@ from defectscope.operators.status import apply_latest_status, closed_as_of, late
 from defectscope.plans import sql
 from defectscope.plans.portfolio import _forecast_sql
 from defectscope.plans.star import Star, fitted_series
-from defectscope.sinks.tables import job_folder, write_table
+from defectscope.sinks.tables import job_folder, new_version, write_table
 from defectscope.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2022, 1, 1)
@@ -35,8 +35,8 @@ def project_status_current(spark: SparkSession, tables_dir: str, out_dir: str |
     so rerunning with the same log writes the same table.
     """
     merged = current_projects(read_table(spark, tables_dir, "projects"), read_table(spark, tables_dir, "project_status_log"))
-    out = out_dir or job_folder(spark, "project_status_current")
-    return write_table(merged, out, "project_dimension")
+    with new_version(spark, out_dir or job_folder(spark, "project_status_current")) as folder:
+        return write_table(merged, folder, "project_dimension")
 
 
 def closed_projects_asof(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -9,7 +9,7 @@ from defectscope.functions.dates import coerce_event_dates
 from defectscope.operators import forecast as fc
 from defectscope.plans.report import report_job
 from defectscope.plans.star import Star, fitted_series
-from defectscope.sinks.tables import job_folder, write_table
+from defectscope.sinks.tables import job_folder, new_version, write_table
 from defectscope.sources.warehouse import Warehouse, warehouse_extract, warehouse_star
 
 
@@ -31,7 +31,7 @@ def warehouse_defect_forecast_by_segment(spark: SparkSession, w: Warehouse, out_
     star = Star(*warehouse_star(spark, w))
     by = ["business_unit"]
     fitted = fitted_series(star, by)
-    out = out_dir or job_folder(spark, "warehouse_defect_forecast_by_segment")
-    staged = write_table(fitted, out, "fitted_series")
-    write_table(staged.drop("ys"), out, "fit")
-    return write_table(fc.forecast_rows(staged, by), out, "series")
+    with new_version(spark, out_dir or job_folder(spark, "warehouse_defect_forecast_by_segment")) as folder:
+        staged = write_table(fitted, folder, "fitted_series")
+        write_table(staged.drop("ys"), folder, "fit")
+        return write_table(fc.forecast_rows(staged, by), folder, "series")

@@ -7,8 +7,9 @@ all a late, back-dated row needs: when it moves its project's start, the
 next refresh renumbers every month of that project from the updated counts.
 
 After each micro-batch the complete counts are turned into starts, dense
-series and fits, and the tables ``starts``, ``series`` and ``fit`` under the
-output folder are rewritten.
+series and fits, and new versions of the tables ``starts``, ``series`` and ``fit``
+replace the current ones (see :mod:`defectscope.sinks.tables`).  Empty ones are
+there before the first row arrives.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from defectscope.operators import forecast as fc
 from defectscope.operators import star as star_ops
 from defectscope.operators import timeline as tl
 from defectscope.operators.fit import DEFAULT_BOUNDS, FIT_COLUMNS, FitBounds, fit_packed
-from defectscope.sinks.tables import write_table
+from defectscope.sinks.tables import has_version, new_version, write_table
 
 
 def streaming_counts(defect_stream: DataFrame, projects: DataFrame, calendar: DataFrame,
@@ -45,25 +46,26 @@ def streaming_counts(defect_stream: DataFrame, projects: DataFrame, calendar: Da
 
 def refresh_tables(counts: DataFrame, out_dir: str, by: Sequence[str] = (), name: str = "project_name",
                    bounds: FitBounds = DEFAULT_BOUNDS, tables: Sequence[str] = ("starts", "series", "fit")) -> None:
-    """Rewrite the chosen tables from complete month counts.
+    """Write new versions of the chosen tables from complete month counts.
 
     ``starts`` holds each project's first defect date and event count;
     ``series`` the dense monthly series, with fitted values when ``fit`` is
     also chosen; ``fit`` one row per series.
     """
-    if "starts" in tables:
-        write_table(tl.project_starts(counts, by, name), out_dir, "starts")
-    if "series" not in tables and "fit" not in tables:
-        return
-    timeline = tl.with_starts(counts, [c for c in by if c != name], name)
-    packed = tl.pack_series(tl.monthly_histogram(timeline, by), by)
-    if "fit" not in tables:
-        write_table(tl.dense_series(packed, by), out_dir, "series")
-        return
-    fitted = write_table(fit_packed(packed, by, bounds, keep=["ys"]), out_dir, "fitted_series")
-    write_table(fitted.select(*by, *FIT_COLUMNS), out_dir, "fit")
-    if "series" in tables:
-        write_table(fc.forecast_rows(fitted, by), out_dir, "series")
+    with new_version(counts.sparkSession, out_dir) as folder:
+        if "starts" in tables:
+            write_table(tl.project_starts(counts, by, name), folder, "starts")
+        if "series" not in tables and "fit" not in tables:
+            return
+        timeline = tl.with_starts(counts, [c for c in by if c != name], name)
+        packed = tl.pack_series(tl.monthly_histogram(timeline, by), by)
+        if "fit" not in tables:
+            write_table(tl.dense_series(packed, by), folder, "series")
+            return
+        fitted = write_table(fit_packed(packed, by, bounds, keep=["ys"]), folder, "fitted_series")
+        write_table(fitted.select(*by, *FIT_COLUMNS), folder, "fit")
+        if "series" in tables:
+            write_table(fc.forecast_rows(fitted, by), folder, "series")
 
 
 def run_forecast_stream(defect_stream: DataFrame, projects: DataFrame, calendar: DataFrame, out_dir: str,
@@ -74,6 +76,9 @@ def run_forecast_stream(defect_stream: DataFrame, projects: DataFrame, calendar:
     Returns the streaming query (already finished when ``available_now``).
     """
     counts = streaming_counts(defect_stream, projects, calendar, by)
+    spark = defect_stream.sparkSession
+    if not has_version(spark, out_dir):
+        refresh_tables(spark.createDataFrame([], counts.schema), out_dir, by, bounds=bounds, tables=tables)
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)

@@ -4,15 +4,19 @@ Each micro-batch is parsed, accepted lines go to ``events`` and rejected
 lines to ``quarantine``.  Both tables are partitioned by micro-batch id and
 written with dynamic partition overwrite, so a batch replayed after a
 failure replaces its own earlier output: every line lands exactly once.
+Both tables exist, empty, before the first batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from defectscope import schemas
 from defectscope.operators import feed as feed_ops
 
+TABLES = {"events": feed_ops.accepted, "quarantine": feed_ops.rejected}
+
 
 def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
@@ -26,12 +30,13 @@ def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     parsed = feed_ops.parse_dates(batch)
-    _append_batch(feed_ops.accepted(parsed), f"{out_dir}/events", batch_id)
-    _append_batch(feed_ops.rejected(parsed), f"{out_dir}/quarantine", batch_id)
+    for table, lines in TABLES.items():
+        _append_batch(lines(parsed), f"{out_dir}/{table}", batch_id)
 
 
 def run_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Start the ingest stream; with ``available_now`` it stops once caught up."""
+    ingest_batch(feed_stream.sparkSession.createDataFrame([], schemas.DEFECT_FEED), -1, out_dir)
     writer = (
         feed_stream.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, out_dir))
@@ -43,6 +48,7 @@ def run_feed_stream(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str, a
     return query
 
 
-def read_ingested(spark, out_dir: str, table: str, columns) -> DataFrame:
+def read_ingested(spark: SparkSession, out_dir: str, table: str, columns) -> DataFrame:
     """An ingested table without its batch partition column."""
-    return spark.read.parquet(f"{out_dir}/{table}").select(*columns)
+    no_lines = feed_ops.parse_dates(spark.createDataFrame([], schemas.DEFECT_FEED))
+    return spark.read.schema(TABLES[table](no_lines).schema).parquet(f"{out_dir}/{table}").select(*columns)

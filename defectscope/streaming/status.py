@@ -2,9 +2,9 @@
 
 The latest change per project is kept in streaming aggregation state as the
 maximum of ``(changed_at, change_id, to_status)``, so arrival order, late
-messages and repeats cannot change it.  After each micro-batch the dimension
-table ``project_dimension`` is rewritten from the static base dimension and
-the complete latest changes.
+messages and repeats cannot change it.  After each micro-batch a new version of
+the table ``project_dimension`` is written from the static base dimension and
+the complete latest changes; the first one has no changes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from defectscope.operators.status import apply_latest_status
-from defectscope.sinks.tables import write_table
+from defectscope.sinks.tables import has_version, new_version, write_table
 
 
 def latest_changes_stream(log_stream: DataFrame) -> DataFrame:
@@ -35,11 +35,14 @@ def run_status_stream(log_stream: DataFrame, projects: DataFrame, out_dir: str,
     """Start the upsert stream; with ``available_now`` it stops once caught up."""
 
     def merge(latest: DataFrame, _batch_id: int) -> None:
-        write_table(apply_latest_status(projects, latest), out_dir, "project_dimension")
+        with new_version(latest.sparkSession, out_dir) as folder:
+            write_table(apply_latest_status(projects, latest), folder, "project_dimension")
 
+    latest = latest_changes_stream(log_stream)
+    if not has_version(log_stream.sparkSession, out_dir):
+        merge(log_stream.sparkSession.createDataFrame([], latest.schema), -1)
     writer = (
-        latest_changes_stream(log_stream)
-        .writeStream.outputMode("complete")
+        latest.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(merge)
     )

@@ -8,6 +8,7 @@ import pytest
 
 from defectscope.plans import portfolio as P
 from defectscope.plans import report
+from defectscope.sinks.tables import read_current
 from tests.conftest import HAND_DAYS, HAND_PROJECTS, write_star
 
 
@@ -37,4 +38,4 @@ def test_row_jobs_are_empty(spark, empty_star, job):
 def test_report_ends_normally(spark, empty_star, scratch):
     row = report.defect_forecast_report(spark, empty_star, out_dir=scratch).collect()
     assert [(r.n_loaded, r.fit_status, r.sigma_text) for r in row] == [(0, "no_data", None)]
-    assert spark.read.parquet(f"{scratch}/chart").count() == 0
+    assert read_current(spark, scratch, "chart").count() == 0

@@ -16,6 +16,7 @@ from defectscope.streaming import feed as feed_stream
 from defectscope.streaming import incremental
 from defectscope.streaming import status as status_stream
 from defectscope.operators.feed import EVENT_COLUMNS
+from defectscope.sinks.tables import read_current
 from tests.conftest import HAND_DAYS, HAND_PROJECTS, _defect, write_star
 
 LOAD_1 = dt.datetime(2023, 1, 10)
@@ -48,12 +49,12 @@ def test_incremental_resumes_and_matches_batch(spark, scratch):
     defects, projects, calendar = read_star(spark, tables)
     out = f"{scratch}/incremental"
     assert incremental.run_incremental(spark, defects, projects, calendar, out, batch_months=1, max_batches=1) == 1
-    first = _rows(spark.read.parquet(f"{out}/series"), ["rel_month", "observed"])
+    first = _rows(read_current(spark, out, "series"), ["rel_month", "observed"])
     assert first == [(1, 2), (2, 3)]
     assert incremental.run_incremental(spark, defects, projects, calendar, out, batch_months=1) == 1
     assert incremental.run_incremental(spark, defects, projects, calendar, out, batch_months=1) == 0
     cols = ["rel_month", "observed", "predicted", "sigma", "k"]
-    assert _rows(spark.read.parquet(f"{out}/series"), cols) == _rows(P.defect_forecast(spark, tables), cols)
+    assert _rows(read_current(spark, out, "series"), cols) == _rows(P.defect_forecast(spark, tables), cols)
 
 
 def test_incremental_reads_open_period_again_and_refreshes(spark, scratch):
@@ -63,7 +64,7 @@ def test_incremental_reads_open_period_again_and_refreshes(spark, scratch):
     def run(rows, tables):
         tables = write_star(spark, f"{scratch}/{tables}", rows, HAND_PROJECTS, HAND_DAYS)
         incremental.run_incremental(spark, *read_star(spark, tables), out, batch_months=12)
-        return _rows(spark.read.parquet(f"{out}/series"), cols)
+        return _rows(read_current(spark, out, "series"), cols)
 
     assert run([], "none") == []
     assert run(WAVE_1, "first") == [(1, 2), (2, 3)]
@@ -83,7 +84,7 @@ def test_incremental_stopped_before_refresh(spark, scratch, monkeypatch):
         with pytest.raises(RuntimeError):
             incremental.run_incremental(spark, *star, out)
     assert incremental.run_incremental(spark, *star, out) == 0
-    assert _rows(spark.read.parquet(f"{out}/series"), ["rel_month", "observed"]) == [(1, 2), (2, 3)]
+    assert _rows(read_current(spark, out, "series"), ["rel_month", "observed"]) == [(1, 2), (2, 3)]
 
 
 def test_defect_stream_survives_restart(spark, scratch):
@@ -97,15 +98,15 @@ def test_defect_stream_survives_restart(spark, scratch):
         defect_stream.run_forecast_stream(stream, projects, calendar, out, ckpt)
 
     run()
-    starts = {r.project_name: r.start_date for r in spark.read.parquet(f"{out}/starts").collect()}
+    starts = {r.project_name: r.start_date for r in read_current(spark, out, "starts").collect()}
     assert starts["Beta"] == dt.date(2023, 1, 31)
     run()  # nothing new: a rerun must not count the first wave twice
-    assert sum(r.observed for r in spark.read.parquet(f"{out}/series").collect()) == 5
+    assert sum(r.observed for r in read_current(spark, out, "series").collect()) == 5
     spark.createDataFrame(WAVE_2, schemas.DEFECTS).coalesce(1).write.mode("append").parquet(landing)
     run()
     cols = ["rel_month", "observed", "predicted", "sigma", "k"]
-    assert _rows(spark.read.parquet(f"{out}/series"), cols) == _rows(P.defect_forecast(spark, tables), cols)
-    starts = {r.project_name: (r.start_date, r.n_events) for r in spark.read.parquet(f"{out}/starts").collect()}
+    assert _rows(read_current(spark, out, "series"), cols) == _rows(P.defect_forecast(spark, tables), cols)
+    starts = {r.project_name: (r.start_date, r.n_events) for r in read_current(spark, out, "starts").collect()}
     assert starts == {"Alfa": (dt.date(2022, 11, 30), 5), "Beta": (dt.date(2022, 12, 1), 5)}
 
 
@@ -165,12 +166,12 @@ def test_status_stream_takes_latest_change_whatever_the_order(spark, scratch):
     run()
     spark.createDataFrame(older, schemas.PROJECT_STATUS_LOG).coalesce(1).write.mode("append").parquet(landing)
     run()
-    dim = {r.project_key: (r.status, r.status_changed_at) for r in spark.read.parquet(f"{out}/project_dimension").collect()}
+    dim = {r.project_key: (r.status, r.status_changed_at) for r in read_current(spark, out, "project_dimension").collect()}
     assert dim[3] == ("Completado", dt.datetime(2023, 5, 1))
     assert dim[1] == ("Cancelado", dt.datetime(2023, 6, 1))
     assert dim[2] == ("Terminado", None)
-    assert spark.read.parquet(f"{out}/project_dimension").count() == len(HAND_PROJECTS)
-    assert spark.read.parquet(f"{out}/project_dimension").where(F.col("project_key") == 99).count() == 0
+    assert read_current(spark, out, "project_dimension").count() == len(HAND_PROJECTS)
+    assert read_current(spark, out, "project_dimension").where(F.col("project_key") == 99).count() == 0
 
 
 def test_segment_stream_equals_batch(spark, scratch):
@@ -193,6 +194,33 @@ def test_segment_stream_equals_batch(spark, scratch):
     def key(r):
         return tuple("" if v is None else v for v in r)
 
-    got = sorted((tuple(r[c] for c in cols) for r in spark.read.parquet(f"{out}/series").collect()), key=key)
+    got = sorted((tuple(r[c] for c in cols) for r in read_current(spark, out, "series").collect()), key=key)
     assert got == sorted((tuple(r[c] for c in cols) for r in batch.collect()), key=key)
     assert {r[0] for r in got} == {"Unidad A", None}
+
+
+def test_streams_without_rows_leave_empty_tables(spark, scratch):
+    tables = write_star(spark, f"{scratch}/tables", [], HAND_PROJECTS, HAND_DAYS)
+    _, projects, calendar = read_star(spark, tables)
+
+    def stream(schema, name):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}")
+        return spark.readStream.schema(schema).parquet(f"{scratch}/{name}")
+
+    for by in ((), ("business_unit",)):
+        out = f"{scratch}/forecast{len(by)}"
+        defect_stream.run_forecast_stream(stream(schemas.DEFECTS, f"defects{len(by)}"), projects, calendar, out, f"{out}-checkpoint", by)
+        assert read_current(spark, out, "starts").collect() == read_current(spark, out, "series").collect() == []
+        assert [r.fit_status for r in read_current(spark, out, "fit").collect()] == ([] if by else ["no_data"])
+    feed_stream.run_feed_stream(stream(schemas.DEFECT_FEED, "feed"), f"{scratch}/lines", f"{scratch}/lines-checkpoint")
+    assert feed_stream.read_ingested(spark, f"{scratch}/lines", "events", EVENT_COLUMNS).collect() == []
+    status_stream.run_status_stream(stream(schemas.PROJECT_STATUS_LOG, "log"), projects, f"{scratch}/status", f"{scratch}/status-checkpoint")
+    assert read_current(spark, f"{scratch}/status", "project_dimension").count() == len(HAND_PROJECTS)
+
+
+def test_feed_stream_with_only_rejected_lines(spark, scratch):
+    lines = [_feed_row(1, "Alfa", "pendiente", dt.datetime(2023, 1, 6)), _feed_row(2, None, "2023-01-07", dt.datetime(2023, 1, 8))]
+    spark.createDataFrame(lines, schemas.DEFECT_FEED).write.parquet(f"{scratch}/landing")
+    feed_stream.run_feed_stream(spark.readStream.schema(schemas.DEFECT_FEED).parquet(f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/checkpoint")
+    assert feed_stream.read_ingested(spark, f"{scratch}/out", "events", EVENT_COLUMNS).collect() == []
+    assert feed_stream.read_ingested(spark, f"{scratch}/out", "quarantine", ["feed_row"]).count() == 2
