@@ -36,6 +36,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs over these
 SCORE_SCALE = 1_000_000
 ROOM = 4  # one would do; more room lets fewer rare phrases past
 PENDING = 1 << 19  # entries that a task gathers before it passes them on
+PARTS = 64  # parts of the phrases that are counted exactly
 SALTS = 64
 
 _BREAK = np.zeros(256, bool)
@@ -193,6 +194,34 @@ def _spelled(words: _Words, at: np.ndarray, size: int) -> pa.Array:
     return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def _packed(tables: list[pa.Table]) -> pa.RecordBatch:
+    """The summed counts with one row for each part and language.
+
+    Its phrases are sorted and joined by line breaks, which none contains, so that they compress well on their way.
+    """
+    rows = pa.concat_tables(tables).group_by(["part", "lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+    rows = rows.sort_by([(c, "ascending") for c in ("part", "lang", "phrase")]).combine_chunks()
+    part = rows.column("part").to_numpy()
+    lang = rows.column("lang").combine_chunks().dictionary_encode().indices.to_numpy()
+    first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (lang[1:] != lang[:-1])))
+    bounds = np.append(first, len(part)).astype(np.int32)
+    phrases = pa.ListArray.from_arrays(pa.array(bounds), rows.column("phrase").combine_chunks())
+    counts = rows.column("count_sum").to_numpy().astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part[first]), rows.column("lang").combine_chunks().take(pa.array(first)), pc.binary_join(phrases, "\n"),
+         pa.array([counts[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())],
+        ["part", "lang", "phrases", "counts"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            counts = np.frombuffer(batch.column("counts")[row].as_buffer(), np.int32).astype(np.int64)
+            phrases = pc.split_pattern(batch.column("phrases").slice(row, 1), "\n").flatten()
+            lang = batch.column("lang").take(pa.array(np.full(len(counts), row)))
+            yield pa.RecordBatch.from_arrays([lang, phrases, pa.array(counts)], ["lang", "phrase", "count"])
+
+
 def _word_totals(docs: DataFrame) -> DataFrame:
     """``lang`` and the number of its words, ``n``."""
 
@@ -225,19 +254,26 @@ def frequent_phrases(
         filters.append(docs.sparkSession.sparkContext.broadcast(survivors))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_back, waiting = [], 0
         for batch in texts.chunks(batches):
             words = _words(batch)
             for size in range(1, most_words + 1):
                 hashes, held = _frequent(words, filters, size)
                 at = np.flatnonzero(held)
-                _, one, count = np.unique(hashes[at], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pc.take(batch.column("lang"), pa.array(words.text[at[one]])), _spelled(words, at[one], size),
-                     pa.array(count.astype(np.int64))],
-                    ["lang", "phrase", "count"])
-
-    found = docs.mapInArrow(count, "lang string, phrase string, count long")
-    return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+                key, one, count = np.unique(hashes[at], return_index=True, return_counts=True)
+                held_back.append(pa.table({
+                    "part": (key % np.uint64(PARTS)).astype(np.int32), "lang": pc.take(batch.column("lang"), pa.array(words.text[at[one]])),
+                    "phrase": _spelled(words, at[one], size), "count": count.astype(np.int64)}))
+                waiting += len(key)
+            if waiting >= PENDING:
+                yield _packed(held_back)
+                held_back, waiting = [], 0
+        if waiting:
+            yield _packed(held_back)
+
+    found = docs.mapInArrow(count, "part int, lang string, phrases string, counts binary").repartition(PARTS, "part")
+    unpacked = found.mapInArrow(_unpacked, "lang string, phrase string, count long")
+    return unpacked.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
 
 
 def _first_words(phrase: Column, count: Column) -> Column:
