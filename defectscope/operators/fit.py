@@ -22,9 +22,9 @@ the calendar span) are checkpointed with a numeric series id and exploded to
 one row per month, hash-partitioned by that id over all cores.  Each stage
 expands the months of every series by its candidates and sums per (series,
 candidate) in code-generated aggregations; because everything is partitioned
-by the series id, no stage shuffles the months again.  The first and largest
-stage expands only months with defects: ``sum(g^2)`` over t = 1..n depends
-on the candidate and the series length alone and comes from one shared
+by the series id, no stage shuffles the months or the candidates.  The first and
+largest stage expands only months with defects: ``sum(g^2)`` over t = 1..n
+depends on the candidate and the series length alone and comes from one shared
 prefix-sum table.  The cost per series is about 1,100 candidates times its
 number of months, whatever its defect volume, so one hot project costs no
 more than any other project of the same length.
@@ -35,10 +35,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from defectscope.functions.rayleigh import rayleigh_g
+from defectscope.operators.star import DEFAULT_BROADCAST_ROWS
 from defectscope.sinks.tables import ensure_checkpoint_dir
 
 STATUS_OK = "ok"
@@ -187,43 +188,39 @@ def _stage_pick(sums: DataFrame, keys: Sequence[str], b: FitBounds) -> DataFrame
     )
 
 
-def _coarse_sums(points: DataFrame, lengths: DataFrame, b: FitBounds, parallelism: int) -> DataFrame:
-    """Stage-1 ``(_sid, _i, yg, gg)`` without expanding the empty months.
+def _squares_table(spark: SparkSession, longest: int, b: FitBounds) -> DataFrame:
+    """``(_i, _n, gg)``: ``sum(g^2)`` over t = 1..n for every stage-1 candidate and series length."""
+    g = rayleigh_g(F.col("_n").cast("double"), F.col("_i").cast("double") / float(b.lattice))
+    so_far = Window.partitionBy("_i").orderBy("_n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lengths = spark.range(1, longest + 1).select(F.col("id").cast("int").alias("_n"), F.explode(b.coarse_column()).alias("_i"))
+    return lengths.select("_i", "_n", F.sum(g * g).over(so_far).alias("gg"))
+
 
-    ``sum(y g)`` only needs months with defects.  ``sum(g^2)`` over t = 1..n
-    depends on the candidate and the series length alone, so it comes from
-    one shared prefix-sum table over (candidate, t), whose size is the number
-    of candidates times the longest series.
+def _coarse_sums(points: DataFrame, longest: int, b: FitBounds) -> DataFrame:
+    """Stage-1 ``(_sid, _i, yg, gg)``, summed where the months are.
+
+    ``sum(y g)`` only needs months with defects (and the first, so that a
+    series of zeros isn't lost).  ``sum(g^2)`` depends on the candidate and the
+    series length alone, so it is looked up in one table that every task gets:
+    candidates times the longest series, some hundred thousand rows.  If series
+    are so long that it would exceed the broadcast limit, it is summed over all
+    months instead.
     """
-    yg = _stage_sums(
-        points.where(F.col("_y") != 0).select("_sid", "_t", "_y", F.explode(b.coarse_column()).alias("_i")),
-        ["_sid"], b,
-    ).drop("gg")
-    longest = lengths.agg(F.max("_n").alias("_n"))
-    steps = longest.select(F.explode(b.coarse_column()).alias("_i"), "_n").select(
-        "_i", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_n")
-    )
-    g = rayleigh_g(F.col("_n").cast("double"), F.col("_i").cast("double") / float(b.lattice))
-    prefix = Window.partitionBy("_i").orderBy("_n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gg_table = steps.withColumn("gg", F.sum(g * g).over(prefix))
-    candidates = (
-        lengths.repartition(parallelism, "_sid")
-        .select("_sid", "_n", F.explode(b.coarse_column()).alias("_i"))
-        .join(gg_table, ["_i", "_n"])
-    )
-    return candidates.join(yg, ["_sid", "_i"], "left").select(
-        "_sid", "_i", F.coalesce(F.col("yg"), F.lit(0.0)).alias("yg"), "gg"
-    )
+    if longest * len(b.coarse_candidates()) > DEFAULT_BROADCAST_ROWS:
+        return _stage_sums(points.select("_sid", "_t", "_y", F.explode(b.coarse_column()).alias("_i")), ["_sid"], b)
+    filled = points.where((F.col("_y") != 0) | (F.col("_t") == 1))
+    yg = _stage_sums(filled.select("_sid", "_n", "_t", "_y", F.explode(b.coarse_column()).alias("_i")), ["_sid", "_n"], b).drop("gg")
+    return yg.join(F.broadcast(_squares_table(points.sparkSession, longest, b)), ["_i", "_n"]).select("_sid", "_i", "yg", "gg")
 
 
-def _search(points: DataFrame, lengths: DataFrame, b: FitBounds, parallelism: int) -> DataFrame:
-    """The three-stage lattice search over rows ``(_sid, _t, _y)``; returns ``(_sid, _best)``.
+def _search(points: DataFrame, longest: int, b: FitBounds) -> DataFrame:
+    """The three-stage lattice search over rows ``(_sid, _n, _t, _y)``; returns ``(_sid, _best)``.
 
     Each stage expands the months of every series by its candidates and
     sums per (series, candidate) in code-generated aggregations.
     """
     keys = ["_sid"]
-    best = _stage_pick(_coarse_sums(points, lengths, b, parallelism), keys, b)
+    best = _stage_pick(_coarse_sums(points, longest, b), keys, b)
     for span, step in ((b.mid_span, b.mid_step), (b.fine_span, 1)):
         around = points.join(best, keys).select(
             *keys, "_t", "_y", F.explode(_around(F.col("_best"), span, step, b)).alias("_i")
@@ -263,16 +260,16 @@ def fit_packed(packed: DataFrame, by: Sequence[str] = (), bounds: FitBounds = DE
     parallelism = packed.sparkSession.sparkContext.defaultParallelism
     points = (
         base.where(F.col("fit_status") == STATUS_OK)
-        .select("_sid", F.posexplode("ys").alias("_j", "_y"))
-        .select("_sid", (F.col("_j") + 1).cast("double").alias("_t"), F.col("_y").cast("double").alias("_y"))
+        .select("_sid", F.col("max_month").alias("_n"), F.posexplode("ys").alias("_j", "_y"))
+        .select("_sid", "_n", (F.col("_j") + 1).cast("double").alias("_t"), F.col("_y").cast("double").alias("_y"))
         # Fitting is CPU work on little data: spread the series over all cores
         # rather than letting adaptive execution pack them into one task.
         .repartition(parallelism, "_sid")
     )
-    lengths = base.where(F.col("fit_status") == STATUS_OK).select("_sid", F.col("max_month").alias("_n"))
+    longest = base.where(F.col("fit_status") == STATUS_OK).agg(F.max("max_month")).first()[0] or 0
     fys = F.col("_fit_ys")
     staged = (
-        base.join(_search(points, lengths, b, parallelism), "_sid", "left")
+        base.join(_search(points, longest, b), "_sid", "left")
         .withColumn("_fit_ys", F.when(F.col("fit_status") == STATUS_OK, ys))
         .withColumn("sigma", F.col("_best").cast("double") / float(b.lattice))
         .withColumn("_g", _g_values(fys, F.col("sigma")))

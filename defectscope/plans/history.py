@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from defectscope.functions.dates import moment, month_index, yyyymm, yyyymm_of_index
@@ -112,11 +112,12 @@ def late_defect_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_series(star: Star) -> DataFrame:
     """Defects per project month for names grouped by the calendar month they started."""
     timeline = tl.timeline(events(star)).withColumn("start_month", yyyymm("start_date"))
-    hist = tl.monthly_histogram(timeline, ["start_month"])
-    dense = tl.dense_series(tl.pack_series(hist, ["start_month"]), ["start_month"])
-    sizes = timeline.groupBy("start_month").agg(F.countDistinct("project_name").alias("n_projects"))
-    sizes, _ = star_ops.sized_broadcast(sizes, star_ops.DEFAULT_BROADCAST_ROWS)
-    return dense.join(sizes, "start_month").select("start_month", "rel_month", "observed", "n_projects")
+    months = timeline.groupBy("start_month", "rel_month").agg(F.sum("n").alias("observed"), F.count("*").alias("names"))
+    # Every name has defects in its first month, so that month's names are all of the cohort.
+    cohort = ["start_month", "n_projects"]
+    first = F.max(F.when(F.col("rel_month") == 1, F.col("names"))).over(Window.partitionBy("start_month"))
+    packed = tl.pack_series(months.withColumn("n_projects", first), cohort)
+    return tl.dense_series(packed, cohort).select("start_month", "rel_month", "observed", "n_projects")
 
 
 def start_cohort_series(spark: SparkSession, tables_dir: str) -> DataFrame:

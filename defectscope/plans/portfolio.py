@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from defectscope.functions.dates import relative_month
@@ -108,17 +108,14 @@ def project_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 def defect_relative_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every named closed defect with its project's start and its project month.
 
-    The output is at defect grain, so starts (one row per name, computed from
-    the compact month counts) are joined back to the extract; the starts are
-    broadcast when their size allows, otherwise the join shuffles on the name.
+    Defects are counted per name and day, which gives the starts too, and
+    each count becomes that many rows again: the facts are read once, and no
+    join has to bring a long project's defects and its start together.
     """
-    s = Star.load(spark, tables_dir)
-    starts = tl.project_starts(tl.name_month_counts(events(s))).select("project_name", "start_date")
-    starts, _ = star_ops.sized_broadcast(starts, star_ops.DEFAULT_BROADCAST_ROWS)
-    extract = star_ops.closed_defect_events(s.defects, s.projects, s.calendar).where(
-        F.col("project_name").isNotNull()
-    )
-    return extract.join(starts, "project_name").select(
+    named = events(Star.load(spark, tables_dir)).where(F.col("project_name").isNotNull())
+    days = named.groupBy("project_name", "defect_date").agg(F.sum("n").alias("n"))
+    start = F.min("defect_date").over(Window.partitionBy("project_name"))
+    return days.withColumn("start_date", start).withColumn("_", F.explode(F.sequence(F.lit(1), F.col("n")))).select(
         "project_name", "defect_date", "start_date", relative_month("defect_date", "start_date").alias("rel_month")
     )
 

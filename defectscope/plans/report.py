@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from defectscope.functions.dates import month_index
 from defectscope.operators import forecast as fc
 from defectscope.operators import star as star_ops
 from defectscope.operators import timeline as tl
@@ -26,7 +27,7 @@ from defectscope.operators.fit import DEFAULT_BOUNDS, FitBounds, fit_packed
 from defectscope.plans import sql
 from defectscope.plans.portfolio import summary_columns
 from defectscope.plans.star import Star, events, packed_from_events
-from defectscope.sinks.tables import job_folder, new_version, write_table
+from defectscope.sinks.tables import ensure_checkpoint_dir, job_folder, new_version, write_table
 
 REPORT_COLUMNS = (
     "n_loaded",
@@ -47,10 +48,14 @@ def report_job(events_df: DataFrame, out_dir: str, bounds: FitBounds = DEFAULT_B
     ``events_df`` holds weighted closed-project events (null names allowed;
     they count as loaded and are left out of the series).  The fitted series
     is written first as ``fitted_series``, and every other table is derived
-    from that one-row table instead of recomputing the job.
+    from that one-row table instead of recomputing the job.  The loaded count
+    and the series both come from one count per name and month, dated by its first day with a defect.
     """
-    n_loaded = star_ops.event_counts(events_df).first()["n_loaded"]
-    fitted = fit_packed(packed_from_events(events_df), (), bounds, keep=["ys"])
+    ensure_checkpoint_dir(events_df.sparkSession)
+    months = events_df.groupBy("project_name", month_index("defect_date").alias("month")).agg(
+        F.min("defect_date").alias("defect_date"), F.sum("n").alias("n")).checkpoint()
+    n_loaded = star_ops.event_counts(months).first()["n_loaded"]
+    fitted = fit_packed(packed_from_events(months), (), bounds, keep=["ys"])
     with new_version(events_df.sparkSession, out_dir) as folder:
         staged = write_table(fitted.withColumn("n_loaded", F.lit(n_loaded).cast("long")), folder, "fitted_series")
         summary = summary_columns(staged, ("n_loaded", "sigma", "k", "sse", "max_month", "observed_total"))

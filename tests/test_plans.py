@@ -3,6 +3,8 @@ runs per row, and the hot project cannot skew the defect-level work."""
 
 from __future__ import annotations
 
+import re
+
 from defectscope.plans import portfolio as P
 from defectscope.plans.star import Star, events
 
@@ -37,6 +39,35 @@ def test_large_projects_side_is_pre_aggregated_before_a_shuffle_join(spark, hand
     assert "HashAggregate(keys=[project_key" in plan and agg_before_join
 
 
+def test_candidates_of_the_fit_are_never_shuffled(spark, hand_star):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = _plan(P.rayleigh_fit_by_project(spark, hand_star))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    keys = {re.sub(r"#\d+L?", "", k) for k in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)}
+    # Months are dealt out by series, and the shared table by candidate; sums of series and candidate stay where they are.
+    assert keys == {"_sid", "_i"}
+
+
+def test_relative_months_need_one_scan_and_no_scan_to_build(spark, hand_star):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "building")
+    try:
+        result = P.defect_relative_month(spark, hand_star)
+        built = len(tracker.getJobIdsForGroup("building"))
+        events(Star.load(spark, hand_star))
+        assert len(tracker.getJobIdsForGroup("building")) == 2 * built  # only the dimensions' sizes and the footers
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    scans = [line for line in _plan(result).splitlines() if "FileScan parquet" in line and "defects.parquet" in line]
+    assert len(scans) == 1
+
+
 def test_no_python_in_the_forecast(spark, hand_star):
     plan = _plan(P.defect_forecast(spark, hand_star))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
