@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,8 @@ from defectscope.llm import text as texts
 BLOCK = 4096
 ROW_IDS = 1 << 18
 PACKED_SHARE = 0.95  # of a block's ids fit the packed width
-CACHED_WORDS = 1 << 22
+CACHED_WORDS = 1 << 21
+WORDS_AT_ONCE = 4096  # that the tokenizer gets, as its results take far more memory than their ids
 HEADER = struct.Struct("<HHIB")
 SCHEMA = "part int, row int, doc_ids array<long>, lengths array<long>, blocks array<long>, data binary"
 
@@ -85,9 +87,12 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, new: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.array([len(f) for f in found], np.int64)
-        ids = np.array([i for f in found for i in f], np.uint32)
+        sizes, parts = [], []
+        for low in range(0, len(words), WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[low : low + WORDS_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.array([len(f) for f in found], np.int64))
+            parts.append(np.array([i for f in found for i in f], np.uint32))
+        size, ids = np.concatenate(sizes), np.concatenate(parts)
         at = np.searchsorted(self.known, new)
         self.place = np.insert(self.place, at, len(self.ids) + np.cumsum(size) - size)
         self.size = np.insert(self.size, at, size)
@@ -119,6 +124,12 @@ class WordEncoder:
         return ids, np.diff(upto)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The worker's encoder, which keeps the words it knows from one task to the next."""
+    return WordEncoder(tokenizer_file)
+
+
 def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """The table described above, for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -129,7 +140,7 @@ def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, row = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, row = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
         def written() -> pa.RecordBatch:
