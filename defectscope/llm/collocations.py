@@ -36,7 +36,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs over these
 SCORE_SCALE = 1_000_000
 ROOM = 4  # one would do; more room lets fewer rare phrases past
 PENDING = 1 << 19  # entries that a task gathers before it passes them on
-PARTS = 64  # parts of the phrases that are counted exactly
+PART_WORDS = 1 << 22  # words of the corpus for each task that counts phrases exactly
 SALTS = 64
 
 _BREAK = np.zeros(256, bool)
@@ -253,6 +253,8 @@ def frequent_phrases(
         survivors = _survivor_filter(docs, size, filters, least, mass, most_cells, summary_entries)
         filters.append(docs.sparkSession.sparkContext.broadcast(survivors))
 
+    parts = max(64, mass // PART_WORDS)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_back, waiting = [], 0
         for batch in texts.chunks(batches):
@@ -262,7 +264,7 @@ def frequent_phrases(
                 at = np.flatnonzero(held)
                 key, one, count = np.unique(hashes[at], return_index=True, return_counts=True)
                 held_back.append(pa.table({
-                    "part": (key % np.uint64(PARTS)).astype(np.int32), "lang": pc.take(batch.column("lang"), pa.array(words.text[at[one]])),
+                    "part": (key % np.uint64(parts)).astype(np.int32), "lang": pc.take(batch.column("lang"), pa.array(words.text[at[one]])),
                     "phrase": _spelled(words, at[one], size), "count": count.astype(np.int64)}))
                 waiting += len(key)
             if waiting >= PENDING:
@@ -271,7 +273,7 @@ def frequent_phrases(
         if waiting:
             yield _packed(held_back)
 
-    found = docs.mapInArrow(count, "part int, lang string, phrases string, counts binary").repartition(PARTS, "part")
+    found = docs.mapInArrow(count, "part int, lang string, phrases string, counts binary").repartition(parts, "part")
     unpacked = found.mapInArrow(_unpacked, "lang string, phrase string, count long")
     return unpacked.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
 
