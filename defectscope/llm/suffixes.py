@@ -30,6 +30,8 @@ from defectscope.llm import text as texts
 from defectscope.sinks.tables import ensure_checkpoint_dir
 
 _PLACE = np.uint64((1 << 20) - 1)  # low bits of a packed hash hold its place in the slice
+FREQUENT = 500  # a key is frequent if it has over one in so many rows, so fewer keys than this are
+PARTS = 64  # that the rows of a frequent key are dealt into
 
 
 def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -106,7 +108,23 @@ def _windows(asked: DataFrame, length: int) -> DataFrame:
                     ["window", "row", "start", "once"],
                 )
 
-    return asked.select("row", "text", "runs").mapInArrow(find, "window long, row long, start int, once boolean")
+    return asked.mapInArrow(find, "window long, row long, start int, once boolean")
+
+
+def _with_counted(runs: DataFrame, counted: DataFrame, keys: list[str]) -> DataFrame:
+    """``runs`` joined with ``counted``, which has one row for each of its keys and how many runs have it, ``n``.
+
+    The runs of a frequent key are dealt into PARTS, so that no task gets them all.
+    """
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * FREQUENT > total
+    known = F.broadcast(counted.where(frequent).select(*keys, F.lit(PARTS).alias("parts")))
+    part = F.pmod(F.xxhash64("row", "first"), F.coalesce("parts", F.lit(1)))
+    parts = F.sequence(F.lit(0), F.when(frequent, PARTS - 1).otherwise(0)).cast("array<long>")
+    return (
+        runs.join(known, keys, "left").withColumn("part", part).drop("parts")
+        .join(counted.withColumn("part", F.explode(parts)).drop("n"), [*keys, "part"]).drop("part")
+    )
 
 
 def _cut(joined: DataFrame, length: int) -> DataFrame:
@@ -150,18 +168,20 @@ def without_repeats(docs: DataFrame, length: int = 400, core: int | None = None)
     core = core or length // 2
     keyed = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
     runs = _runs(keyed, length, core)
-    shared = runs.groupBy("core").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high")).where("n > 1")
-    met = runs.join(shared.drop("n"), "core").checkpoint()
-    mixed = met.where("low <> high")
+    shared = runs.groupBy("core").agg(
+        F.count("*").alias("n"), (F.min("run") < F.max("run")).alias("mixed")).where("n > 1").checkpoint()
+    met = _with_counted(runs, shared, ["core"]).checkpoint()
+    mixed = met.where("mixed").drop("mixed")
     kinds = mixed.groupBy("core", "run").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")
-    )
+    ).checkpoint()
     asked = kinds.select("one.*", (F.col("n") == 1).alias("once")).groupBy("row").agg(
         F.collect_list(F.struct("first", "last", "once")).alias("runs"))
+    # All columns of keyed are kept, so that this join and the last one share one shuffle of the texts.
     windows = _windows(keyed.join(asked, "row"), length)
     repeated = windows.groupBy("window").count().where("count > 1").select("window")
     single = windows.where("once").join(repeated, "window").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
-    whole = met.where("low = high").select("row", "first", "last").unionByName(
-        mixed.join(kinds.where("n > 1").select("core", "run"), ["core", "run"]).select("row", "first", "last"))
+    whole = met.where("not mixed").select("row", "first", "last").unionByName(
+        _with_counted(mixed, kinds.where("n > 1").select("core", "run", "n"), ["core", "run"]).select("row", "first", "last"))
     removed = whole.unionByName(single).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     return _cut(keyed.join(removed, "row", "left"), length)
