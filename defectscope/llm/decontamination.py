@@ -162,5 +162,9 @@ def contained_items(text: Column, blocks: list[Items]) -> Column:
 
 
 def without_contained_items(docs: DataFrame, items: DataFrame, most_edits: float = MOST_EDITS) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text contains no benchmark item."""
+    """The rows of ``docs``, with all their columns, whose text contains no benchmark item.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    Null and empty texts contain no item and stay, as all rows do if there are no items.
+    """
     return docs.where(F.size(contained_items(docs["text"], item_blocks(items, most_edits))) == 0)

@@ -267,11 +267,12 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     differ in text count as separate documents.  The row with the smallest doc_id
     stays, then by a hash of the text.  Rows without doc_id all stay.
     """
-    named = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    plain = texts.plain_names(docs, "doc_id", "text")
+    named = plain.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), shingle_words, percent).select(
         F.col("doc_id").alias("_row"), F.col("component_id").alias("group")).distinct()
     kept = groups.join(named.select("_row", "doc_id").distinct(), "_row").groupBy("group").agg(
         F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
     copies = F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))
-    return named.join(kept, "_row", "left_semi").withColumn("_turn", copies).where("_turn = 1").select(*docs.columns).unionByName(
-        docs.where("doc_id is null"))
+    return named.join(kept, "_row", "left_semi").withColumn("_turn", copies).where("_turn = 1").select(*plain.columns).unionByName(
+        plain.where("doc_id is null")).toDF(*docs.columns)

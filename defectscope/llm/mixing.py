@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from defectscope.llm.text import plain_names
 from defectscope.sinks.tables import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -96,6 +97,10 @@ def with_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int =
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
-    """The mix itself: whole rows of ``docs``, each as often as its source's budget asks, with the same columns."""
-    mixed = with_mix(docs, weights, seed).where("_mix.copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))).drop("_mix", "_copy")
+    """The mix itself: whole rows of ``docs``, each as often as its source's budget asks, with the same columns.
+
+    Rows with a null or empty text bring no words, so their source's repetitions
+    alone decide about them.  Nulls and repeated rows are treated as in :func:`with_mix`.
+    """
+    mixed = with_mix(plain_names(docs, "doc_id", "text", "source"), weights, seed).where("_mix.copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))).drop("_mix", "_copy").toDF(*docs.columns)

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -161,3 +162,8 @@ def sequences(hashes: np.ndarray, size: int) -> np.ndarray:
             return out
         run = mix(run[:-width] * np.uint64(BASE) + run[width:])
         width *= 2
+
+
+def plain_names(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but the ``used`` ones named by their place, so that none clashes with a working column."""
+    return docs.toDF(*(c if c in used else f"column{i}" for i, c in enumerate(docs.columns)))

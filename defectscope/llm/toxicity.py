@@ -34,10 +34,9 @@ PRIOR_SHARE = 0.01  # weight of the prior, as a share of all examples
 STEMS = (4, 5, 6)  # bytes
 STRONG_ODDS = 3.0  # log-odds that hardly any word has by chance
 # Standard errors by which strong and weaker log-odds must exceed 0. Copied texts count as separate examples, so a
-# weaker word can seem significant by chance.
-LEAST_Z, LEAST_WEAK_Z = 2.0, 10.0
+# weaker word can seem significant by chance. Choose them on a part of the examples that the model isn't fitted to.
+LEAST_Z, LEAST_WEAK_Z = 2.0, 7.0
 CLEAN_MEAN = -0.3  # mean score of the words of clean texts
-MOST_TERMS = 50_000
 MOST_EXAMPLES = 20_000
 CHANCE = 0.01  # a segment is significant if a clean text reaches its score less often
 STEPS = 10  # of evidence, per unit, in the histogram that the curve is fitted to
@@ -129,12 +128,13 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 def fit(examples: DataFrame) -> ToxicityModel:
     """A model from ``examples`` (``text``, ``label`` 1 for toxic and 0 for clean).
 
-    A term counts once for each example it occurs in.  At most MOST_TERMS
-    terms and a histogram of fixed size reach the driver.  Without examples of
+    A term counts once for each example it occurs in.  The significant terms
+    and a histogram of fixed size reach the driver; :func:`bounded_examples`
+    bounds the examples and thereby the terms.  Without examples of
     both labels no word counts as toxic and every text gets the same score.
     """
     ensure_checkpoint_dir(examples.sparkSession)
-    counts = _term_counts(examples).where("term is null or toxic > 2").checkpoint()
+    counts = _term_counts(examples).checkpoint()
     total = counts.where("term is null").first()
     toxic, clean, clean_words = (total.toxic, total.clean, total.clean_words) if total else (0, 0, 0)
     alpha = (F.col("toxic") + F.col("clean")) * PRIOR_SHARE
@@ -146,7 +146,7 @@ def fit(examples: DataFrame) -> ToxicityModel:
     z = F.col("delta") / F.sqrt(1 / (F.col("toxic") + alpha) + 1 / (F.col("clean") + alpha))
     top = (
         counts.where("term is not null").withColumn("delta", odds("toxic", toxic) - odds("clean", clean)).withColumn("z", z)
-        .where(F.col("z") >= F.when(F.col("delta") >= STRONG_ODDS, LEAST_Z).otherwise(LEAST_WEAK_Z)).orderBy(F.desc("z"), "term").limit(MOST_TERMS)
+        .where(F.col("z") >= F.when(F.col("delta") >= STRONG_ODDS, LEAST_Z).otherwise(LEAST_WEAK_Z))
         .select("term", "delta", "toxic", "clean").collect() if toxic and clean else []
     )
     terms = np.array([r.term for r in top], np.int64).view(np.uint64)
@@ -225,5 +225,9 @@ def text_toxicity(text: Column, model: ToxicityModel) -> Column:
 
 
 def clean_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that the model doesn't hold for toxic (a score under 0.5)."""
+    """The rows of ``docs``, with all their columns, that the model doesn't hold for toxic (a score under 0.5).
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    Null and empty texts hold no evidence, so they stay unless most examples are toxic.
+    """
     return docs.where(text_toxicity(docs["text"], model)["score"] < 0.5)
