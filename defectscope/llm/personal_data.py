@@ -7,7 +7,8 @@ supervision decides about them.  Labelers that look at a candidate's form, at a
 word list and at its context each vote.  Expectation-maximisation over the
 vote patterns of all candidates estimates how reliable each labeler is, and with
 that how likely each pattern is personal data.  These likelihoods train the
-final classifier, which sees a candidate's shape and the word before it.
+final classifier, which sees the votes, a candidate's shape and the word before it.
+Any two capitalised words may be a name; most aren't, and stay unreported.
 
 Everything is DataFrame operations; only tables of vote patterns and of feature
 buckets, whose sizes are fixed, reach the driver.
@@ -34,19 +35,33 @@ THIRTEEN_DIGITS = r"[0-9](?:[\x20-]?[0-9]){12}"
 CARD = f"(?<![0-9{JOINT}])[0-9{JOINT}]{{13,}}+"
 KINDS = ("email", "ip", "card", "phone")
 
-GIVEN_NAMES = ("Alice", "Anna", "Carlos", "David", "Emma", "James", "John", "José", "Laura", "Lucas", "María", "Marie",
-               "Mary", "Michael", "Paul", "Peter", "Robert", "Sarah", "Sofia", "Thomas")
+#: Common given names of several languages. They vote; people with other names are found by context.
+GIVEN_NAMES = (
+    "Ahmed", "Alexander", "Ali", "Alice", "Amit", "Ana", "Andrea", "Andrew", "Anna", "Antonio", "Barbara", "Carlos",
+    "Carmen", "Catherine", "Charles", "Chen", "Christian", "Claire", "Daniel", "David", "Elena", "Elizabeth", "Emily",
+    "Emma", "Fatima", "Francisco", "Franz", "George", "Hans", "Helen", "Hiroshi", "Ivan", "James", "Jan", "Javier",
+    "Jean", "Jennifer", "Jessica", "Johann", "John", "Jorge", "José", "Juan", "Julia", "Karl", "Laura", "Linda",
+    "Lisa", "Louis", "Lucas", "Luis", "Manuel", "Maria", "María", "Marie", "Mark", "Martin", "Mary", "Michael",
+    "Miguel", "Mohammed", "Nicole", "Olga", "Patricia", "Paul", "Pedro", "Peter", "Pierre", "Rachel", "Rahul",
+    "Richard", "Robert", "Sandra", "Sarah", "Sofia", "Sophie", "Stephen", "Susan", "Thomas", "William", "Wolfgang", "Yuki",
+)
+#: A capitalised word such as Brown, O'Brien or Jean-Pierre.
+CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-\p{Lu}\p{Ll}++)?+"
+#: Words that open a line or address somebody, and so are capitalised without being part of a name.
+OPENING = r"(?:Attn|Call|Contact|Dear|Dr|From|Herr|Frau|Miss|Mr|Mrs|Ms|Name|Señora?|The|To|Write)\b"
 #: Weaker forms by kind.
 CANDIDATES = {
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)})\x20\p{{Lu}}\p{{Ll}}++",
+    "name": rf"(?<![\p{{L}}'’-])(?!{OPENING}){CAPITALISED}\x20{CAPITALISED}(?!\p{{L}})",
     "number": r"(?<![\w+.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{2,4}[\x20.-][0-9]{3,4}(?![\w-])",
     "address": r"(?<!\w)\w{2,64}+\x20?[\[(]?at[\])]\x20?\w{2,64}+\x20?[\[(]dot[\])]\x20?\w{2,8}+",
 }
-WELL_FORMED = r"^(?:\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|\p{Lu}\p{Ll}{2,}\x20\p{Lu}\p{Ll}{2,}|.*(?:@|dot|(?:\.[0-9]+){3}|\+[0-9]|[0-9]{13}).*)$"
-LISTED = rf"(?:{'|'.join(GIVEN_NAMES)}|mail|\.com|\.org|\.net|^\+|^\(?[2-9][0-9]{{2}}\)?[\x20.-])"
+WELL_FORMED = r"^(?:\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|(?!(\S+)\x20\1$)\p{Lu}\S+\x20\p{Lu}\S{2,}|.*(?:@|dot|(?:\.[0-9]+){3}|\+[0-9]|[0-9]{13}).*)$"
+LISTED = rf"(?:^(?:{'|'.join(GIVEN_NAMES)})[\x20-]|mail|\.com|\.org|\.net|^\+|^\(?[2-9][0-9]{{2}}\)?[\x20.-])"
 CUES = r"(?i)\b(?:tel|phone|call|fax|mobile|m[oó]vil|contact|e-?mail|name|mr|mrs|ms|dr|ssn|passport|dni|ip|host|card|visa|write)\b[^\n]*$"
+#: What stands right before a name.
+NAME_CUES = r"(?i)\b(?:attn|author|call|contact|dear|dr|frau|herr|madame|miss|monsieur|mr|mrs|ms|name|nombre|nom|regards|señora?|signed|sincerely|write\x20to)\b[\s.:,-]*$"
 CONTEXT = 24  # characters before a candidate
-BUCKETS = 1024  # of hashed features
+BUCKETS = 2048  # of hashed features, for each kind of candidate
 ROUNDS = 30
 
 
@@ -108,14 +123,17 @@ def candidates(docs: DataFrame) -> DataFrame:
     found = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text", F.explode(F.concat(*every)).alias("c")).select(
         "row", "c.kind", "c.fixed", start.alias("start"), F.col("c.at.end").alias("end"), F.col("c.at.value").alias("value"),
         F.substring(text, low + 1, start - low).alias("before"))
+    votes = F.array(*(F.when(v, 1).otherwise(0) for v in (
+        F.col("value").rlike(WELL_FORMED), F.col("value").rlike(LISTED),
+        F.when(F.col("kind") == "name", F.col("before").rlike(NAME_CUES)).otherwise(F.col("before").rlike(CUES)))))
     shape = F.regexp_replace(F.regexp_replace("value", r"[0-9]+", "9"), r"\p{L}+", "a")
     word = F.regexp_extract("before", r"(\w+)\W*$", 1)
-    vote = lambda column, pattern: F.when(F.col(column).rlike(pattern), 1).otherwise(0)
+    of_kind = F.array_position(F.array(*map(F.lit, CANDIDATES)), F.col("kind")) - 1
     return found.select(
-        "row", "kind", "fixed", "start", "end",
-        F.array(vote("value", WELL_FORMED), vote("value", LISTED), vote("before", CUES)).alias("votes"),
-        F.array(*(F.pmod(F.xxhash64(F.lit(n), x), F.lit(BUCKETS)).cast("int")
-                  for n, x in (("shape", shape), ("word", F.lower(word)), ("size", F.length("value"))))).alias("features"),
+        "row", "kind", "fixed", "start", "end", votes.alias("votes"),
+        F.when(~F.col("fixed"), F.array(*(
+            (of_kind * BUCKETS + F.pmod(F.xxhash64(F.lit(n), x), F.lit(BUCKETS))).cast("int")
+            for n, x in (("votes", votes), ("shape", shape), ("word", F.lower(word)), ("size", F.length("value")))))).alias("features"),
     )
 
 
@@ -143,22 +161,33 @@ def vote_likelihoods(patterns: dict[tuple[int, ...], int]) -> dict[tuple[int, ..
 
 
 def classified(found: DataFrame) -> DataFrame:
-    """Adds ``probability`` to :func:`candidates`, by a naive Bayes classifier that learns from the votes."""
-    patterns = {tuple(r.votes): r["count"] for r in found.groupBy("votes").count().collect()}
-    likely = vote_likelihoods(patterns)
-    soft = F.lit(0.5)
-    for votes, p in likely.items():
-        soft = F.when(F.col("votes") == F.array(*map(F.lit, votes)), p).otherwise(soft)
-    sums = found.select(soft.alias("p"), F.explode("features").alias("bucket")).groupBy("bucket").agg(
+    """The weaker forms among :func:`candidates` with their ``probability``, by a naive Bayes classifier for each kind.
+
+    Labelers err differently for each kind, so votes are compared within it.  A
+    feature that was seen seldom says little: its odds start from those of its kind.
+    """
+    weak = found.where("not fixed")
+    patterns: dict[str, dict[tuple[int, ...], int]] = {kind: {} for kind in CANDIDATES}
+    for r in weak.groupBy("kind", "votes").count().collect():
+        patterns[r.kind][tuple(r.votes)] = r["count"]
+    likely = {kind: vote_likelihoods(counts) for kind, counts in patterns.items()}
+    soft, prior = F.lit(0.0), F.lit(0.0)
+    shares = []
+    for kind, counts in patterns.items():
+        share = (sum(c * likely[kind][v] for v, c in counts.items()) + 0.5) / (sum(counts.values()) + 1)
+        shares.append(share)
+        prior = F.when(F.col("kind") == kind, math.log(share / (1 - share))).otherwise(prior)
+        for votes, p in likely[kind].items():
+            soft = F.when((F.col("kind") == kind) & (F.col("votes") == F.array(*map(F.lit, votes))), p).otherwise(soft)
+    sums = weak.select(soft.alias("p"), F.explode("features").alias("bucket")).groupBy("bucket").agg(
         F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")).collect()
-    true = sum(c * likely[v] for v, c in patterns.items())
-    false = sum(patterns.values()) - true
-    weights = [0.0] * BUCKETS
+    weights = [0.0] * (BUCKETS * len(shares))
     for r in sums:
-        weights[r.bucket] = math.log((r.yes + 1) / (true + 2)) - math.log((r.no + 1) / (false + 2))
+        share = shares[r.bucket // BUCKETS]
+        weights[r.bucket] = math.log((r.yes + share) / share) - math.log((r.no + 1 - share) / (1 - share))
     table = F.split(F.lit(",".join(map(repr, weights))), ",")
-    odds = F.aggregate("features", F.lit(math.log((true + 1) / (false + 1))), lambda s, b: s + table[b].cast("double"))
-    return found.withColumn("probability", 1 / (1 + F.exp(-odds)))
+    odds = F.aggregate("features", prior, lambda s, b: s + table[b].cast("double"))
+    return weak.withColumn("probability", 1 / (1 + F.exp(-odds)))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -174,7 +203,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     found = candidates(docs).checkpoint()
-    accepted = classified(found).where("not fixed and probability >= 0.5")
+    accepted = classified(found).where("probability >= 0.5")
     taken = found.where("fixed").select("row", F.col("start").alias("from"), F.col("end").alias("to"))
     overlapping = (F.col("a.row") == F.col("b.row")) & (F.col("a.start") < F.col("b.to")) & (F.col("b.from") < F.col("a.end"))
     added = accepted.alias("a").join(taken.alias("b"), overlapping, "left_anti").groupBy("row").agg(

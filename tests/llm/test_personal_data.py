@@ -53,3 +53,18 @@ def test_weak_forms_are_added_in_context(spark):
     assert all(("number:" in r.spans) == (r.doc_id < 60) for r in found if r.doc_id is not None)
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(empty).collect() == []
+
+
+def test_names_by_context_and_not_by_capitals(spark):
+    """Made-up names, some of them on no list, among far more pairs of capitalised words that name nobody."""
+    draw = random.Random(10)
+    people = ["John Brown", "Jennifer Brown", "Priya Sharma", "Siobhan O'Brien", "Jean-Pierre Dubois", "Zoltan Nagy"]
+    cues = ["contact: ", "name: ", "Dear ", "Contact ", "please write to ", "signed, "]
+    things = ["New York", "Apache License", "The The", "General Public", "Monday Morning", "North Sea", "By To"]
+    rows = [(i, f"w{i} {draw.choice(cues)}{people[i % 6]} and so on") for i in range(90)]
+    rows += [(i, f"w{draw.randrange(60)} in{draw.randrange(60)} {draw.choice(things)} and so on") for i in range(90, 1500)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in found:
+        text = rows[r.doc_id][1]
+        at = text.find(people[r.doc_id % 6])
+        assert r.spans == (f"name:{at}:{at + len(people[r.doc_id % 6])}" if r.doc_id < 90 else ""), text
