@@ -134,7 +134,7 @@ def fit(examples: DataFrame) -> ToxicityModel:
     both labels no word counts as toxic and every text gets the same score.
     """
     ensure_checkpoint_dir(examples.sparkSession)
-    counts = _term_counts(examples).checkpoint()
+    counts = _term_counts(examples).where("term is null or toxic > 0").checkpoint()  # no other term can score
     total = counts.where("term is null").first()
     toxic, clean, clean_words = (total.toxic, total.clean, total.clean_words) if total else (0, 0, 0)
     alpha = (F.col("toxic") + F.col("clean")) * PRIOR_SHARE
