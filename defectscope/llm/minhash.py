@@ -147,40 +147,40 @@ def differing_alike(groups: DataFrame, sets: DataFrame, percent: int) -> DataFra
     set lacks and E for those it adds, the similarity is reached when
     ``(100 + percent) * (|Mx & My| + |Ex & Ey|) >= excess(x) + cost(y)`` with
     ``cost = 100 |M| + percent |E|`` and ``excess = cost - (100 - percent) |leader| > 0``.
-    So they share an added item, or else so many lacking ones that some are
-    among any few of y's.  Of y's items those that the fewest x have are looked up.
+    Their differing items are put in one order, those first that the fewest x
+    have.  From the first shared item on, each of the two must still have as
+    many as they need to share, so pairs are only made at items that early.
     """
     both = 100 + percent
     items = (
         groups.join(sets, "node").join(sets.select(F.col("node").alias("leader"), F.col("items").alias("led")), "leader")
         .select("leader", "node", "component", F.size("led").alias("n_led"),
                 F.array_except("led", "items").alias("lacks"), F.array_except("items", "led").alias("adds"))
-        .select("leader", "node", "component", F.size("lacks").alias("m"), F.size("adds").alias("e"), "n_led",
+        .select("leader", "node", "component", "n_led", (100 * F.size("lacks") + percent * F.size("adds")).alias("cost"),
                 F.explode(F.concat(
                     F.transform("lacks", lambda i: F.struct(F.lit(False).alias("added"), i.alias("item"))),
                     F.transform("adds", lambda i: F.struct(F.lit(True).alias("added"), i.alias("item"))))).alias("d"))
-        .withColumn("cost", 100 * F.col("m") + percent * F.col("e"))
-        .withColumn("excess", F.col("cost") - (100 - percent) * F.col("n_led"))
-        .select("leader", "d.added", "d.item", "node", "component", "m", "e", "cost", "excess")
+        .select("leader", "d.added", "d.item", "node", "component", "cost",
+                (F.col("cost") - (100 - percent) * F.col("n_led")).alias("excess"))
         .checkpoint()
     )
     key = ["leader", "added", "item"]
-    far = items.where("excess > 0").select(
-        *key, F.col("node").alias("other"), F.col("component").alias("component_x"),
-        F.col("m").alias("m_x"), F.col("e").alias("e_x"), F.col("excess").alias("excess_x"))
-    needed = F.when(F.col("added"), F.greatest(F.lit(1), F.ceil((1 + percent * (F.col("e") - F.col("m"))) / both)))
-    needed = needed.otherwise(F.ceil((1 + F.col("cost")) / both))
-    rank = F.row_number().over(Window.partitionBy("leader", "node", "added").orderBy("n_far", "item"))
-    looked_up = (
-        items.join(far.groupBy(key).agg(F.count("*").alias("n_far")), key, "left").fillna(0, ["n_far"])
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= F.when(F.col("added"), F.col("e")).otherwise(F.col("m")) - needed + 1)
+    rest = Window.partitionBy("leader", "node").orderBy("n_far", "added", "item").rowsBetween(0, Window.unboundedFollowing)
+    placed = (
+        items.join(items.where("excess > 0").groupBy(key).agg(F.count("*").alias("n_far")), key, "left").fillna(0, ["n_far"])
+        .withColumn("adds", F.sum(F.col("added").cast("int")).over(rest)).withColumn("lacks", F.count("*").over(rest) - F.col("adds"))
         .where("n_far > 0")
     )
-    most = F.least("m", "m_x") + F.when(F.col("added"), F.least("e", "e_x")).otherwise(0)
+    left = F.col("adds") + F.col("lacks")
+    # No y costs less than percent for each item shared, which bounds from below how many x must share with any.
+    far = placed.where((F.col("excess") > 0) & (100 * left >= F.col("excess"))).select(
+        *key, *(F.col(c).alias(f"{c}_x") for c in ("node", "component", "excess", "adds", "lacks")))
+    most = F.least("adds", "adds_x") + F.least("lacks", "lacks_x")
     return (
-        looked_up.join(far, key).where((F.col("component") != F.col("component_x")) & (both * most >= F.col("excess_x") + F.col("cost")))
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        placed.where(both * left > F.col("cost")).join(far, key)
+        .where((F.col("component") != F.col("component_x")) & ((F.col("excess") <= 0) | (F.col("node") < F.col("node_x")))
+               & (both * most >= F.col("excess_x") + F.col("cost")))
+        .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct()
     )
 
 
