@@ -147,9 +147,10 @@ def differing_alike(groups: DataFrame, sets: DataFrame, percent: int) -> DataFra
     set lacks and E for those it adds, the similarity is reached when
     ``(100 + percent) * (|Mx & My| + |Ex & Ey|) >= excess(x) + cost(y)`` with
     ``cost = 100 |M| + percent |E|`` and ``excess = cost - (100 - percent) |leader| > 0``.
-    Their differing items are put in one order, those first that the fewest x
-    have.  From the first shared item on, each of the two must still have as
-    many as they need to share, so pairs are only made at items that early.
+    Their differing items are put in one order: first those that can't be
+    shared, which are left out, then those that the fewest x have.  From the
+    first shared item on, each of the two must still have as many as they need
+    to share, so pairs are only made at items that early.
     """
     both = 100 + percent
     items = (
@@ -167,9 +168,8 @@ def differing_alike(groups: DataFrame, sets: DataFrame, percent: int) -> DataFra
     key = ["leader", "added", "item"]
     rest = Window.partitionBy("leader", "node").orderBy("n_far", "added", "item").rowsBetween(0, Window.unboundedFollowing)
     placed = (
-        items.join(items.where("excess > 0").groupBy(key).agg(F.count("*").alias("n_far")), key, "left").fillna(0, ["n_far"])
+        items.join(items.groupBy(key).agg(F.count("*").alias("n"), F.count_if(F.col("excess") > 0).alias("n_far")).where("n > 1 and n_far > 0").drop("n"), key)
         .withColumn("adds", F.sum(F.col("added").cast("int")).over(rest)).withColumn("lacks", F.count("*").over(rest) - F.col("adds"))
-        .where("n_far > 0")
     )
     left = F.col("adds") + F.col("lacks")
     # No y costs less than percent for each item shared, which bounds from below how many x must share with any.
@@ -228,7 +228,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 "node", "n", F.col("leader.node").alias("other"), F.col("leader.n").alias("n_b"))
         else:
             bands = placed.groupBy("band").agg(
-                F.max_by("node", F.struct("reach", "node")).alias("leader"), F.count("*").alias("size"),
+                F.max(F.struct("reach", "node", "component")).alias("leader"), F.count("*").alias("size"),
                 F.min("component").alias("low"), F.max("component").alias("high"),
             ).where("low <> high").select("band", "leader", "size")
             split = placed.join(bands, "band").checkpoint()
@@ -238,7 +238,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         pairs = pairs.withColumnRenamed("n", "n_a").where(_could_match(percent)).select(
             F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if turn == LEADER_ROUNDS:
-            groups = split.where(F.col("size") > SMALL_BAND).select("leader", "node", "component").distinct()
+            # Bands whose leaders are linked hold much the same documents: one leader serves them all.
+            large = split.where(F.col("size") > SMALL_BAND)
+            common = large.groupBy("leader.component").agg(F.max("leader").alias("common")).select(F.col("component").alias("led"), "common.node")
+            groups = large.join(common.withColumnRenamed("node", "common"), F.col("leader.component") == F.col("led")).select(
+                F.col("common").alias("leader"), "node", "component").distinct()
             pairs = pairs.unionByName(differing_alike(groups, sets, percent)).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
