@@ -85,3 +85,22 @@ def with_status_at(rows: DataFrame, log: DataFrame, at: str) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     placed = both.withColumn("status", F.last("_change", ignorenulls=True).over(so_far)["to_status"])
     return placed.where("_asked").select(*rows.columns, "status")
+
+
+def status_intervals(log: DataFrame) -> DataFrame:
+    """``(project_key, status, valid_from, valid_to)``: how long each project had each status.
+
+    An interval begins with a change to another status than before and ends
+    where the project's next one begins; the latest has a null ``valid_to``.
+    Of changes at the same time only the one with the greatest change_id
+    counts.  Rows without a key are ignored, and neither repeated messages nor
+    the order in which they arrived matter.
+    """
+    changes = log.where(F.col("project_key").isNotNull()).groupBy("project_key", F.col("changed_at").alias("valid_from")).agg(
+        F.max(F.struct("change_id", "to_status")).alias("_change"))
+    in_time = Window.partitionBy("project_key").orderBy("valid_from")
+    # The status before is wrapped, so that a null one differs from none at all.
+    before = F.lag(F.struct(F.col("_change.to_status").alias("status"))).over(in_time)
+    changed = changes.select("project_key", F.col("_change.to_status").alias("status"), "valid_from", before.alias("_before")).where(
+        F.col("_before").isNull() | ~F.col("_before.status").eqNullSafe(F.col("status")))
+    return changed.select("project_key", "status", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from defectscope.operators import forecast as fc
 from defectscope.operators.star import DEFAULT_BROADCAST_ROWS, closed_status, sized_broadcast
-from defectscope.operators.status import apply_latest_status, closed_as_of, latest_changes, with_status_at
+from defectscope.operators.status import apply_latest_status, closed_as_of, latest_changes, status_intervals, with_status_at
 from defectscope.plans import sql
 from defectscope.plans.portfolio import _forecast_sql
 from defectscope.plans.star import Star, fitted_series
@@ -71,8 +71,30 @@ def defects_after_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return after_closure(*(read_table(spark, tables_dir, t) for t in ("defects", "calendar_days", "project_status_log")))
 
 
+def project_status_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every project's statuses as dated intervals; writes and returns the table.
+
+    The table depends on the log alone, so rerunning with the same log writes the same one.
+    """
+    history = status_intervals(read_table(spark, tables_dir, "project_status_log"))
+    with new_version(spark, out_dir or job_folder(spark, "project_status_history")) as folder:
+        return write_table(history, folder, "project_status_history")
+
+
 # ---------------------------------------------------------------- results stated in SQL
 
+PROJECT_STATUS_HISTORY_SQL = """WITH moments AS (
+  SELECT project_key, changed_at, arg_max(struct_pack(s := to_status), change_id).s AS status
+  FROM project_status_log WHERE project_key IS NOT NULL GROUP BY project_key, changed_at
+),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w AS begins
+  FROM moments WINDOW w AS (PARTITION BY project_key ORDER BY changed_at)
+)
+SELECT project_key, status, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY project_key ORDER BY changed_at) AS valid_to
+FROM marked WHERE begins"""
+
 DEFECTS_AFTER_CLOSURE_SQL = """SELECT d.project_key, count(*) AS defects,
        count(*) FILTER (WHERE (
          SELECT arg_max(coalesce(l.to_status, ''), (l.changed_at, l.change_id)) FROM project_status_log l

@@ -49,7 +49,7 @@ JOBS = {
         "defect_forecast_by_project",
     ],
     "quality": ["defect_quarantine", "star_integrity_report"],
-    "status": ["project_status_current", "closed_projects_asof", "defect_forecast_current_status", "defects_after_closure"],
+    "status": ["project_status_current", "closed_projects_asof", "defect_forecast_current_status", "defects_after_closure", "project_status_history"],
     "feed": ["feed_date_parse", "feed_defect_events", "feed_quarantine", "feed_defect_forecast", "feed_warehouse_reconciliation"],
     "history": [
         "forecast_backtest",
@@ -60,6 +60,7 @@ JOBS = {
         "late_defect_nowcast",
     ],
     "attributes": ["severity_weighted_forecast", "defect_forecast_by_phase", "component_defect_share"],
+    "trust": ["forecast_accuracy_by_history", "forecast_uncertainty"],
     "report": ["defect_forecast_report"],
 }
 
