@@ -22,16 +22,19 @@ the calendar span) are checkpointed with a numeric series id and exploded to
 one row per month, hash-partitioned by that id over all cores.  Each stage
 expands the months of every series by its candidates and sums per (series,
 candidate) in code-generated aggregations; because everything is partitioned
-by the series id, no stage shuffles the months or the candidates.  The first and
-largest stage expands only months with defects: ``sum(g^2)`` over t = 1..n
-depends on the candidate and the series length alone and comes from one shared
-prefix-sum table.  The cost per series is about 1,100 candidates times its
-number of months, whatever its defect volume, so one hot project costs no
-more than any other project of the same length.
+by the series id, no stage shuffles the months or the candidates.  Tasks get a
+bounded number of series, so that their candidates fit in memory however many
+series there are.  The first and largest stage expands only months with
+defects: ``sum(g^2)`` over t = 1..n depends on the candidate and the series
+length alone and comes from one shared prefix-sum table.  The cost per series
+is about 1,100 candidates times its number of months, whatever its defect
+volume, so one hot project costs no more than any other project of the same
+length.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -58,6 +61,9 @@ FIT_COLUMNS = (
     "fit_status",
 )
 
+# Most series, on average, that one task searches: each has about a thousand candidates at a time.
+SERIES_PER_TASK = 500
+
 
 @dataclass(frozen=True)
 class FitBounds:
@@ -257,16 +263,17 @@ def fit_packed(packed: DataFrame, by: Sequence[str] = (), bounds: FitBounds = DE
         .withColumn("_sid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    parallelism = packed.sparkSession.sparkContext.defaultParallelism
+    n_series, longest = base.where(F.col("fit_status") == STATUS_OK).agg(F.count("*"), F.coalesce(F.max("max_month"), F.lit(0))).first()
+    tasks = max(packed.sparkSession.sparkContext.defaultParallelism, math.ceil(n_series / SERIES_PER_TASK))
     points = (
         base.where(F.col("fit_status") == STATUS_OK)
         .select("_sid", F.col("max_month").alias("_n"), F.posexplode("ys").alias("_j", "_y"))
         .select("_sid", "_n", (F.col("_j") + 1).cast("double").alias("_t"), F.col("_y").cast("double").alias("_y"))
         # Fitting is CPU work on little data: spread the series over all cores
-        # rather than letting adaptive execution pack them into one task.
-        .repartition(parallelism, "_sid")
+        # rather than letting adaptive execution pack them into one task, and
+        # over more tasks than cores once their candidates would fill memory.
+        .repartition(tasks, "_sid")
     )
-    longest = base.where(F.col("fit_status") == STATUS_OK).agg(F.max("max_month")).first()[0] or 0
     fys = F.col("_fit_ys")
     staged = (
         base.join(_search(points, longest, b), "_sid", "left")

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from defectscope.operators.fit import fit_packed
 from defectscope.plans import portfolio as P
 from defectscope.plans.star import Star, events
 
@@ -54,6 +57,14 @@ def test_candidates_of_the_fit_are_never_shuffled(spark, hand_star):
     assert keys == {"_sid", "_i"}
 
 
+def test_tasks_of_the_fit_get_a_bounded_number_of_series(spark):
+    wanted = spark.sparkContext.defaultParallelism + 3
+    two_months = F.array(F.lit(1), F.lit(2)).cast("array<long>")
+    packed = spark.range(500 * wanted).select("id", F.lit(2).alias("max_month"), F.lit(3).alias("observed_total"), two_months.alias("ys"))
+    dealt = re.findall(r"Exchange hashpartitioning\(_sid#\d+L?, (\d+)\), REPARTITION_BY_NUM", _plan(fit_packed(packed, ["id"])))
+    assert dealt and set(map(int, dealt)) == {wanted}
+
+
 def test_relative_months_need_one_scan_and_no_scan_to_build(spark, hand_star):
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("building", "building")
