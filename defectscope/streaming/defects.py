@@ -79,10 +79,22 @@ def run_forecast_stream(defect_stream: DataFrame, projects: DataFrame, calendar:
     spark = defect_stream.sparkSession
     if not has_version(spark, out_dir):
         refresh_tables(spark.createDataFrame([], counts.schema), out_dir, by, bounds=bounds, tables=tables)
+
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        # A stream with state is planned without adaptive execution, in a session of its own.
+        # The tables are ordinary jobs on its counts, so they follow the caller's setting.
+        conf, adaptive = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+        of_stream = conf.get(adaptive)
+        conf.set(adaptive, spark.conf.get(adaptive))
+        try:
+            refresh_tables(batch, out_dir, by, bounds=bounds, tables=tables)
+        finally:
+            conf.set(adaptive, of_stream)
+
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, _batch_id: refresh_tables(batch, out_dir, by, bounds=bounds, tables=tables))
+        .foreachBatch(refresh)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()

@@ -110,6 +110,21 @@ def test_defect_stream_survives_restart(spark, scratch):
     assert starts == {"Alfa": (dt.date(2022, 11, 30), 5), "Beta": (dt.date(2022, 12, 1), 5)}
 
 
+def test_tables_are_refreshed_with_the_callers_adaptive_execution(spark, scratch, monkeypatch):
+    tables = write_star(spark, f"{scratch}/tables", WAVE_1, HAND_PROJECTS, HAND_DAYS)
+    _, projects, calendar = read_star(spark, tables)
+    seen, refresh = [], defect_stream.refresh_tables
+
+    def watched(counts, *args, **options):
+        seen.append(counts.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        refresh(counts, *args, **options)
+
+    monkeypatch.setattr(defect_stream, "refresh_tables", watched)
+    stream = spark.readStream.schema(schemas.DEFECTS).parquet(f"{tables}/defects.parquet")
+    defect_stream.run_forecast_stream(stream, projects, calendar, f"{scratch}/out", f"{scratch}/ckpt", tables=("series",))
+    assert len(seen) >= 2 and set(seen) == {spark.conf.get("spark.sql.adaptive.enabled")} == {"true"}
+
+
 def _feed_row(i, name, reported, received):
     return (i, "export_1.csv", i, name, reported, "Alta", "titulo", received)
 
