@@ -2,7 +2,8 @@
 
 import random
 
-from defectscope.llm.lines import LEAST_WORDS, within_one_edit, without_repeated_lines
+from defectscope.llm import lines as lines_module
+from defectscope.llm.lines import FEW, LEAST_WORDS, within_one_edit, without_repeated_lines
 
 
 def edits(a, b):
@@ -51,3 +52,20 @@ def test_one_edit():
     for _ in range(3000):
         a, b = (draw.choices("ab", k=draw.randrange(6)) for _ in range(2))
         assert within_one_edit(a, b) == (edits(a, b) <= 1)
+
+
+def test_deletions_only_where_many_lines_share_a_half(spark, monkeypatch):
+    asked, variants = [], lines_module._variants
+    monkeypatch.setattr(lines_module, "_variants", lambda near: asked.append(near.count()) or variants(near))
+    draw = random.Random(5)
+    tail = lambda: draw.choices("abcdefgh", k=6)
+    many = [["all", "rights", "of", "this", "page", "are"] + tail() for _ in range(FEW)]
+    many += [x[:-1] + ["other"] for x in many]
+    few = [[f"w{i}"] * 8 + tail() for i in range(20)]
+    few += [x[:9] + x[10:] for x in few]
+    for lines, most in ((few, 0), (few + many, len(many))):
+        rows = [(i, " ".join(x)) for i, x in enumerate(draw.sample(lines, len(lines)))]
+        found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: r.text for r in found} == brute(rows)
+        assert sum(r.n_removed for r in found) >= len(lines) // 2
+        assert asked.pop() == most
